@@ -94,3 +94,53 @@ def select_matches(envelopes: DataFrame, competition: str = "PL",
 
     return selected.withColumn(
         "data", F.col("data").withField("matches", F.filter("data.matches", keep)))
+
+
+# --- SQL statements over a table named match_payloads ---------------------------------
+
+ELEMENTS_SQL_CTE = """
+WITH elements AS (
+    SELECT competition, ingested_at, execution_date, unnest(data.matches) AS m
+    FROM match_payloads
+),
+flat AS (
+    SELECT ingested_at, execution_date, m.id AS match_id, m.utcDate AS match_date,
+           m.status AS status, m.matchday AS matchday, m.stage AS stage,
+           m.homeTeam.id AS home_team_id, m.homeTeam.name AS home_team_name,
+           m.homeTeam.shortName AS home_team_short, m.awayTeam.id AS away_team_id,
+           m.awayTeam.name AS away_team_name, m.awayTeam.shortName AS away_team_short,
+           m.score.fullTime.home AS home_score, m.score.fullTime.away AS away_score,
+           m.score.halfTime.home AS home_score_ht, m.score.halfTime.away AS away_score_ht,
+           m.score.winner AS winner,
+           try_strptime(m.utcDate, '%Y-%m-%dT%H:%M:%SZ') AS match_timestamp,
+           competition
+    FROM elements
+)
+"""
+
+FLATTEN_MATCHES_SQL = ELEMENTS_SQL_CTE + """
+SELECT ingested_at, execution_date, match_id, match_date, status, matchday, stage,
+       home_team_id, home_team_name, home_team_short, away_team_id, away_team_name,
+       away_team_short, home_score, away_score, home_score_ht, away_score_ht, winner
+FROM flat"""
+
+MATCH_TIMESTAMP_SQL = ELEMENTS_SQL_CTE + "SELECT match_id, match_date, match_timestamp FROM flat"
+
+TOTAL_GOALS_SQL = ELEMENTS_SQL_CTE + """
+SELECT match_id, home_score, away_score, home_score + away_score AS total_goals FROM flat"""
+
+HOME_RESULT_SQL = ELEMENTS_SQL_CTE + """
+SELECT match_id, winner,
+       CASE winner WHEN 'HOME_TEAM' THEN 'WIN' WHEN 'AWAY_TEAM' THEN 'LOSS'
+                   WHEN 'DRAW' THEN 'DRAW' ELSE 'UNKNOWN' END AS home_result
+FROM flat"""
+
+MATCH_YEAR_MONTH_SQL = ELEMENTS_SQL_CTE + """
+SELECT match_id, match_timestamp, CAST(year(match_timestamp) AS INTEGER) AS year,
+       CAST(month(match_timestamp) AS INTEGER) AS month
+FROM flat"""
+
+SELECT_MATCHES_SQL = ELEMENTS_SQL_CTE + """
+SELECT competition, ingested_at, execution_date, match_id, match_date AS utc_date
+FROM flat
+WHERE competition = 'PL' AND CAST(match_timestamp AS DATE) BETWEEN DATE '2025-12-01' AND DATE '2025-12-31'"""

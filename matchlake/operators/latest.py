@@ -110,3 +110,46 @@ def tracked_state(m: str | Column = "m") -> Column:
         m.getField("score").getField("fullTime").getField("away").alias("away_score"),
         m.getField("score").getField("winner").alias("winner"),
     )
+
+
+# --- The same rules in SQL over a table named match_payloads --------------------------
+
+# Element fields in provider order, each descending with NULLs last: the tie-break
+# among versions of one match seen at the same instant.
+ELEMENT_ORDER_SQL = ", ".join(f"m.{f} DESC NULLS LAST" for f in [
+    "id", "utcDate", "status", "matchday", "stage", "homeTeam.id", "homeTeam.name",
+    "homeTeam.shortName", "awayTeam.id", "awayTeam.name", "awayTeam.shortName",
+    "score.winner", "score.fullTime.home", "score.fullTime.away", "score.halfTime.home",
+    "score.halfTime.away"])
+
+FEED_SQL_CTE = f"""
+WITH elements AS (
+    SELECT competition, ingested_at, execution_date, CAST(ingested_at AS TIMESTAMP) AS ts,
+           unnest(data.matches) AS m
+    FROM match_payloads
+),
+latest AS (
+    SELECT competition, m.id AS id, ts, ingested_at, m FROM (
+        SELECT *, row_number() OVER (PARTITION BY competition, m.id
+                                     ORDER BY ts DESC, {ELEMENT_ORDER_SQL}) AS rn
+        FROM elements WHERE m.id IS NOT NULL)
+    WHERE rn = 1
+),
+results AS (
+    SELECT competition, id AS match_id, ts, m.utcDate AS utc_date,
+           try_strptime(m.utcDate, '%Y-%m-%dT%H:%M:%SZ') AS kickoff, m.matchday AS matchday,
+           m.homeTeam.id AS home_team_id, m.homeTeam.name AS home_team_name,
+           m.awayTeam.id AS away_team_id, m.awayTeam.name AS away_team_name,
+           m.score.fullTime.home AS home_score, m.score.fullTime.away AS away_score,
+           m.score.halfTime.home AS home_score_ht, m.score.halfTime.away AS away_score_ht,
+           m.score.winner AS winner
+    FROM latest WHERE m.status = 'FINISHED'
+),
+appearances AS (
+    SELECT competition, m.id AS id, ts, ingested_at, m FROM (
+        SELECT *, row_number() OVER (PARTITION BY competition, m.id, ts
+                                     ORDER BY {ELEMENT_ORDER_SQL}) AS rn
+        FROM elements WHERE m.id IS NOT NULL)
+    WHERE rn = 1
+)
+"""
