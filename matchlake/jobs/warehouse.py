@@ -155,3 +155,55 @@ def rerun_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("rows") - F.col("distinct_rows")).cast("bigint")
                     .alias("exact_duplicates"),
                     "matches", F.col("superseded").cast("bigint").alias("superseded")))
+
+
+# --- catalog jobs --------------------------------------------------------------------------
+
+def table_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the raw table with all loaded rows (twice: a reload leaves the same table).
+
+    The table first holds something with another schema, which the load replaces.
+    """
+    raw = _raw(spark, data_dir)
+    lake_root = scratch_path(spark, "warehouse")
+    catalog.truncate_load(spark, raw.select("match_id", "status"), lake_root)
+    catalog.truncate_load(spark, raw, lake_root)
+    catalog.truncate_load(spark, raw, lake_root)
+    table = spark.table(catalog.qualified(None, "raw_matches"))
+    return table.agg(F.count(F.lit(1)).alias("rows_loaded")).select(
+        F.lit("raw_matches").alias("table_name"), "rows_loaded")
+
+
+def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the table models in their namespaces: results in the default, marts in 'mart'."""
+    from matchlake.plans.marts import materialize_tables
+    raw = _raw(spark, data_dir)
+    lake_root = scratch_path(spark, "warehouse")
+    layers = {"int_match_results": None, "fct_matches": " mart ", "dim_teams": " mart "}
+    materialize_tables(spark, raw, lake_root, layers)
+    return materialize_tables(spark, raw, lake_root, layers)
+
+
+def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging published as a view keeps up with a reload of the raw table.
+
+    Loads the rows of execution dates before 2026 into the raw table, creates
+    the staging view, then replaces the raw table with all rows and reads the
+    status counts through the unchanged view.
+    """
+    from matchlake.plans.marts import status_counts
+    raw = _raw(spark, data_dir)
+    lake_root = scratch_path(spark, "warehouse")
+    catalog.truncate_load(spark, raw.where(F.col("execution_date") < "2026-01-01"), lake_root)
+    view = catalog.materialize_staging_view(spark, catalog.qualified(None, "raw_matches"))
+    catalog.truncate_load(spark, raw, lake_root)
+    return status_counts(spark.table(view))
+
+
+def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw table and build staging (view), results, facts and teams in 'mart'."""
+    from matchlake.plans.marts import build_marts as build
+    raw = _raw(spark, data_dir)
+    lake_root = scratch_path(spark, "warehouse")
+    catalog.truncate_load(spark, raw, lake_root)
+    return build(spark, catalog.qualified(None, "raw_matches"), lake_root)
