@@ -189,3 +189,18 @@ def approx_goal_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def league_table_by_matchday(spark: SparkSession, data_dir: str) -> DataFrame:
     return rs.league_table_by_matchday(_results(spark, data_dir))
+
+
+# --- ratings and the outcome model -------------------------------------------------------
+
+def team_ratings_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elo rating of every team per competition after replaying its finished results."""
+    from matchlake.operators.ratings import elo_replay, team_ratings
+    return team_ratings(elo_replay(_results(spark, data_dir)))
+
+
+def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win/draw/loss probabilities of upcoming fixtures from a model trained on past results."""
+    from matchlake.ml.outcome import outcome_predictions
+    predictions, _ = outcome_predictions(_env(spark, data_dir))
+    return predictions
