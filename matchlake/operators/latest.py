@@ -93,8 +93,13 @@ def appearances(envelopes: DataFrame) -> DataFrame:
     Replays and elements repeated inside one array collapse into one appearance,
     the greatest in element field order.  Columns: competition, id, ts,
     ingested_at, m.
+
+    Versions of a match at one instant are rare, so combining them before the
+    shuffle saves nothing; elements are instead hash-partitioned by
+    (competition, id) first.  That one exchange serves the collapse and every
+    window over a match's appearances downstream (no further shuffle).
     """
-    elements = match_elements(envelopes)
+    elements = match_elements(envelopes).repartition("competition", "id")
     return (elements.groupBy("competition", "id", "ts")
             .agg(F.max(F.struct("m", "ingested_at")).alias(_LATEST))
             .select("competition", "id", "ts", f"{_LATEST}.ingested_at", f"{_LATEST}.m"))

@@ -42,11 +42,15 @@ def drop_replays(envelopes: DataFrame) -> DataFrame:
 
 
 def clean_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(processed rows of accepted batches, gate result of every batch)."""
-    unique = drop_replays(envelopes)
-    gate = gate_batches(unique)
+    """(processed rows of accepted batches, gate result of every batch).
+
+    Replays are copies, so the gate is taken on the envelopes as they are
+    (its counts reduce with ``max``) and reads only the match ids; the rows
+    come from one copy of each accepted batch.
+    """
+    gate = gate_batches(envelopes)
     accepted = gate.where(F.col("passed")).select(*BATCH_KEYS)
-    rows = processed_matches(unique.join(accepted, BATCH_KEYS, "left_semi"))
+    rows = processed_matches(drop_replays(envelopes).join(accepted, BATCH_KEYS, "left_semi"))
     return rows, gate
 
 
