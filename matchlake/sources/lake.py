@@ -100,11 +100,11 @@ def parse_envelope_bodies(docs: DataFrame, body: str = "body",
     text = _clean_body(F.col(body))
     malformed = F.try_parse_json(text).isNull()
     parsed = F.from_json(text, ENVELOPE, {"mode": "PERMISSIVE"})
+    envelope = F.when(~malformed, parsed)
     if fail_on_malformed:
-        parsed = F.when(malformed, F.raise_error(
+        envelope = F.when(malformed, F.raise_error(
             F.lit("malformed JSON document: not one complete JSON value"))).otherwise(parsed)
-    return docs.select("*", malformed.alias("malformed"),
-                       F.when(~malformed, parsed).alias("envelope"))
+    return docs.select("*", malformed.alias("malformed"), envelope.alias("envelope"))
 
 
 def read_json_documents(spark: SparkSession, path: str,
@@ -115,10 +115,12 @@ def read_json_documents(spark: SparkSession, path: str,
     single document cannot be split.  Returns the envelope columns plus
     ``object_path``.
     """
-    docs = (spark.read.option("wholetext", True).text(path)
+    docs = (spark.read.text(path, wholetext=True)
             .select(F.col("value").alias("body"), F.input_file_name().alias("object_path")))
     parsed = parse_envelope_bodies(docs, fail_on_malformed=fail_on_malformed)
-    return parsed.where(~F.col("malformed")).select("object_path", "envelope.*")
+    if not fail_on_malformed:
+        parsed = parsed.where(~F.col("malformed"))
+    return parsed.select("object_path", "envelope.*")
 
 
 def current_objects(landed: DataFrame) -> DataFrame:
