@@ -73,8 +73,13 @@ def date_part(date_text: str | Column, n: int) -> Column:
 
 
 def match_count(envelope_data: str | Column = "data") -> Column:
-    """Number of elements in ``data.matches``; 0 when data or matches is NULL."""
-    return F.coalesce(F.array_size(_col(envelope_data).getField("matches")), F.lit(0))
+    """Number of elements in ``data.matches``; 0 when data or matches is NULL.
+
+    Counted on the array of ids (same length as the elements), so a Parquet
+    scan reads one nested leaf instead of whole elements.
+    """
+    ids = _col(envelope_data).getField("matches").getField("id")
+    return F.coalesce(F.array_size(ids), F.lit(0))
 
 
 def side_letter(winner: Column, is_home: Column) -> Column:

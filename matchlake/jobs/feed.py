@@ -19,10 +19,10 @@ def _env(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_payloads(spark, data_dir)
 
 
-def _flat(spark: SparkSession, data_dir: str, *carry: str) -> DataFrame:
-    """Flat element rows: the carried envelope columns plus the 16 element fields."""
-    return (fl.explode_matches(_env(spark, data_dir), *carry)
-            .select(*carry, *fl.element_fields()))
+def _flat(spark: SparkSession, data_dir: str, *carry: str,
+          fields: tuple[str, ...] = ()) -> DataFrame:
+    """Flat element rows: the carried envelope columns plus the named element fields."""
+    return fl.explode_fields(_env(spark, data_dir), list(carry), list(fields))
 
 
 # --- element-level ---------------------------------------------------------------------
@@ -34,33 +34,34 @@ def flatten_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kick-off text of every element parsed to a UTC timestamp (NULL if unparseable)."""
-    return _flat(spark, data_dir).select(
+    return _flat(spark, data_dir, fields=("match_id", "match_date")).select(
         "match_id", "match_date", kickoff_ts("match_date").alias("match_timestamp"))
 
 
 def total_goals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-time goals of every element."""
-    return _flat(spark, data_dir).select(
+    return _flat(spark, data_dir, fields=("match_id", "home_score", "away_score")).select(
         "match_id", "home_score", "away_score",
         (F.col("home_score") + F.col("away_score")).alias("total_goals"))
 
 
 def home_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home side's result of every element from the winner code."""
-    return _flat(spark, data_dir).select("match_id", "winner",
-                                         home_result_col().alias("home_result"))
+    return _flat(spark, data_dir, fields=("match_id", "winner")).select(
+        "match_id", "winner", home_result_col().alias("home_result"))
 
 
 def match_year_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kick-off timestamp, year and month of every element (partition keys)."""
     ts = kickoff_ts("match_date")
-    return _flat(spark, data_dir).select("match_id", ts.alias("match_timestamp"),
-                                         F.year(ts).alias("year"), F.month(ts).alias("month"))
+    return _flat(spark, data_dir, fields=("match_id", "match_date")).select(
+        "match_id", ts.alias("match_timestamp"), F.year(ts).alias("year"),
+        F.month(ts).alias("month"))
 
 
 def row_and_null_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All elements and those with a NULL match id, in one aggregate."""
-    return quality.row_and_null_key_counts(_flat(spark, data_dir))
+    return quality.row_and_null_key_counts(_flat(spark, data_dir, fields=("match_id",)))
 
 
 def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,24 +71,19 @@ def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elements with a match id, each as often as it occurs."""
-    flat = _flat(spark, data_dir, "ingested_at", "competition")
+    flat = _flat(spark, data_dir, "ingested_at", "competition", fields=("match_id", "status"))
     return flat.where(F.col("match_id").isNotNull()).select(
         "ingested_at", "competition", "match_id", "status")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elements whose home team id is NULL (the check passes when empty)."""
-    flat = _flat(spark, data_dir, "ingested_at", "competition")
+    flat = _flat(spark, data_dir, "ingested_at", "competition",
+                 fields=("match_id", "home_team_id"))
     return quality.check_not_null(flat, "home_team_id").select(
         "ingested_at", "competition", "match_id")
 
 
-def quarantine_reasons_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every element with the list of column rules it breaks."""
-    flat = _flat(spark, data_dir, "ingested_at", "competition")
-    return flat.select("*", quality.quarantine_reasons().alias("reasons"))
-
-
 def select_matches(spark: SparkSession, data_dir: str, competition: str = "PL",
                    date_from: str | None = "2025-12-01",
                    date_to: str | None = "2025-12-31") -> DataFrame:
@@ -104,7 +100,7 @@ def approx_distinct_matches_per_day(spark: SparkSession, data_dir: str) -> DataF
     The sketch (relative standard deviation 1%) is merged across partitions,
     so no date's ids are ever gathered in one place.
     """
-    flat = _flat(spark, data_dir, "execution_date")
+    flat = _flat(spark, data_dir, "execution_date", fields=("match_id",))
     return (flat.groupBy("execution_date")
             .agg(F.count(F.lit(1)).alias("exact_rows"),
                  F.approx_count_distinct("match_id", 0.01).cast("bigint")

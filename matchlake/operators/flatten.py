@@ -42,6 +42,20 @@ def element_fields(alias: str = "m") -> list[Column]:
     return [F.col(f"{alias}.{path}").alias(name) for name, path in FLAT_FIELDS]
 
 
+def explode_fields(envelopes: DataFrame, carry: list[str], names: list[str]) -> DataFrame:
+    """One row per element with only the named flat fields (and ``carry`` columns).
+
+    Each field is taken as a whole array (``data.matches.score.fullTime.home``)
+    and the arrays are zipped before exploding, so the Parquet scan reads only
+    those nested leaves instead of every field of every element.  Rows and
+    NULLs are exactly those of exploding the elements.
+    """
+    paths = dict(FLAT_FIELDS)
+    arrays = [F.col(f"data.matches.{paths[n]}").alias(n) for n in names]
+    return (envelopes.select(*carry, F.explode(F.arrays_zip(*arrays)).alias("z"))
+            .select(*carry, *[F.col(f"z.{n}").alias(n) for n in names]))
+
+
 def flatten_matches(envelopes: DataFrame) -> DataFrame:
     """The 18 flat columns: envelope ingest columns plus 16 element fields."""
     return (explode_matches(envelopes, "ingested_at", "execution_date")
