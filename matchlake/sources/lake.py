@@ -199,3 +199,27 @@ def scan_parquet_prefix(spark: SparkSession, prefix: str,
     if not df.inputFiles():
         raise ValueError(f"no Parquet files below {prefix}")
     return df
+
+
+# --- envelopes -------------------------------------------------------------------------
+
+def wrap_envelope(responses: DataFrame, body: str, ingested_at: Column, execution_date: Column,
+                  source: Column, competition: Column) -> DataFrame:
+    """Stamp provider responses (JSON text of ``{"matches": [...]}``) into envelopes.
+
+    The response is parsed with the declared payload schema and nested under
+    ``data``; fields outside it are ignored.
+    """
+    from matchlake.schemas import PAYLOAD
+    return responses.select(ingested_at.alias("ingested_at"),
+                            execution_date.alias("execution_date"), source.alias("source"),
+                            competition.alias("competition"),
+                            F.from_json(_clean_body(F.col(body)), PAYLOAD).alias("data"))
+
+
+def object_path_parts(path: Column) -> tuple[Column, Column]:
+    """(competition, execution_date) from ``raw/<competition>/matches/year=/month=/day=/...``."""
+    comp = F.regexp_extract(path, r"^raw/([^/]+)/", 1)
+    date = F.regexp_replace(F.regexp_extract(path, r"year=(\d{4})/month=(\d{2})/day=(\d{2})", 0),
+                            r"year=(\d{4})/month=(\d{2})/day=(\d{2})", "$1-$2-$3")
+    return comp, date

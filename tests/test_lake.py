@@ -72,7 +72,7 @@ def test_documents_with_bom_crlf_and_quoted_numbers(spark):
     m["matchday"] = "7"
     body = json.dumps(envelope("2026-06-10T06:00:00", "2026-06-10", matches=[m]), indent=2)
     docs = spark.createDataFrame(
-        [("a", "﻿" + body), ("b", body.replace("\n", "\r\n")),
+        [("a", "\ufeff" + body), ("b", body.replace("\n", "\r\n")),
          ("c", body[: len(body) // 2])],  # made-up documents; c is cut short on purpose
         "object_path string, body string")
     parsed = {r.object_path: r for r in lake.parse_envelope_bodies(docs).collect()}
