@@ -19,7 +19,7 @@ from matchlake.streaming import feed as streams
 PAYLOAD_FILE = "match_payloads.parquet"
 
 
-def upsert_latest_matches(spark: SparkSession, data_dir: str, commits: int = 6) -> DataFrame:
+def upsert_latest_matches(spark: SparkSession, data_dir: str, commits: int = 2) -> DataFrame:
     """Merge each execution date's matches into a stored current-state table, in date order.
 
     The run is split into two sessions of work (the second resumes at the

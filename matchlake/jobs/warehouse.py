@@ -18,13 +18,14 @@ from matchlake.operators.league import (
 )
 from matchlake.plans import models
 from matchlake.schemas import RAW_COLUMNS
-from matchlake.session import scratch_path, use_utc
+from matchlake.session import checkpoint_root, scratch_path, use_utc
 from matchlake.sources import catalog
 from matchlake.sources.tables import read_loaded_matches
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
+    checkpoint_root(spark)
     return read_loaded_matches(spark, data_dir)
 
 
@@ -123,8 +124,16 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten declared column checks of the models."""
-    built = models.build_models(_raw(spark, data_dir))
+    """The ten declared column checks of the models.
+
+    Staging (one row per match) is checkpointed to the session's checkpoint
+    folder first, so the ten checks and the models under them read it instead
+    of deduplicating the raw table again for every check.
+    """
+    staged = models.stg_matches(_raw(spark, data_dir)).checkpoint()
+    results = models.int_match_results(staged)
+    built = {"stg_matches": staged, "int_match_results": results,
+             "fct_matches": models.fct_matches(results), "dim_teams": models.dim_teams(results)}
     return quality.quality_report(built)
 
 

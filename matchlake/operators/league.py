@@ -84,10 +84,40 @@ def league_rank(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return totals.withColumn("league_position", rank_by("total_points", "goal_difference", by))
 
 
+def both_sides_stats(results: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Home and away aggregates from one pass over ``results``.
+
+    Each result is turned into a home row and an away row (``inline``, no
+    union, so the results are read and shuffled once) and aggregated per
+    (side, team id, team name); the two sides are then split apart.  Same
+    values as ``home_stats`` and ``away_stats``.
+    """
+    def side(name: str, other: str) -> Column:
+        return F.struct(F.lit(name).alias("side"), F.col(f"{name}_team_id").alias("team_id"),
+                        F.col(f"{name}_team_name").alias("team_name"),
+                        F.col(f"{name}_points").alias("points"),
+                        F.col(f"{name}_score").alias("scored"),
+                        F.col(f"{other}_score").alias("conceded"))
+
+    rows = results.select(*by, F.inline(F.array(side("home", "away"), side("away", "home"))))
+    agg = (rows.groupBy(*by, "side", "team_id", "team_name")
+           .agg(F.count(F.lit(1)).alias("matches"), F.sum("points").alias("points"),
+                F.sum("scored").alias("goals_scored"), F.sum("conceded").alias("goals_conceded")))
+
+    def pick(name: str) -> DataFrame:
+        return agg.where(F.col("side") == name).select(
+            *by, "team_id", "team_name", F.col("matches").alias(f"{name}_matches"),
+            F.col("points").alias(f"{name}_points"),
+            F.col("goals_scored").alias(f"{name}_goals_scored"),
+            F.col("goals_conceded").alias(f"{name}_goals_conceded"))
+
+    return pick("home"), pick("away")
+
+
 def league_table(results: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Results (with home/away points and scores) -> ranked league rows per ``by``."""
-    joined = join_home_away(home_stats(results, by), away_stats(results, by), by)
-    return league_rank(team_totals(joined, by), by)
+    home, away = both_sides_stats(results, by)
+    return league_rank(team_totals(join_home_away(home, away, by), by), by)
 
 
 def winner_points(winner: Column) -> tuple[Column, Column]:

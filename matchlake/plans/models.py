@@ -18,13 +18,7 @@ from pyspark.sql import functions as F
 
 from matchlake.functions import away_points, home_goal_diff, home_points, ingest_ts
 from matchlake.operators.latest import latest_by_ingest
-from matchlake.operators.league import (
-    away_stats,
-    home_stats,
-    join_home_away,
-    league_rank,
-    team_totals,
-)
+from matchlake.operators.league import both_sides_stats, join_home_away, league_rank, team_totals
 from matchlake.schemas import FACT_COLUMNS, FINISHED, LEAGUE_COLUMNS, STAGED_COLUMNS
 
 
@@ -72,8 +66,8 @@ def fct_matches(results: DataFrame) -> DataFrame:
 
 def dim_teams(results: DataFrame) -> DataFrame:
     """The ranked league table, one row per team id and home name, ordered by position."""
-    joined = join_home_away(home_stats(results), away_stats(results))
-    return (league_rank(team_totals(joined))
+    home, away = both_sides_stats(results)
+    return (league_rank(team_totals(join_home_away(home, away)))
             .select(*LEAGUE_COLUMNS)
             .orderBy("league_position", "team_id"))
 
@@ -178,3 +172,33 @@ DIM_TEAMS_SQL = STAGED_SQL_CTE + """
 SELECT team_id, team_name, home_matches, away_matches, total_matches, total_points,
        total_goals_scored, total_goals_conceded, goal_difference, league_position
 FROM ranked_teams ORDER BY league_position, team_id"""
+
+# The ten declared column checks of the models, as SQL: failures per check and verdict.
+QUALITY_REPORT_SQL = STAGED_SQL_CTE + """,
+checks AS (
+    SELECT 'stg_matches' AS model, 'match_id' AS "column", 'unique' AS "check",
+           (SELECT count(*) FROM (SELECT match_id FROM staged WHERE match_id IS NOT NULL
+                                  GROUP BY match_id HAVING count(*) > 1)) AS failures
+    UNION ALL SELECT 'stg_matches', 'match_id', 'not_null',
+           (SELECT count(*) FROM staged WHERE match_id IS NULL)
+    UNION ALL SELECT 'stg_matches', 'home_team_id', 'not_null',
+           (SELECT count(*) FROM staged WHERE home_team_id IS NULL)
+    UNION ALL SELECT 'stg_matches', 'away_team_id', 'not_null',
+           (SELECT count(*) FROM staged WHERE away_team_id IS NULL)
+    UNION ALL SELECT 'stg_matches', 'status', 'accepted_values',
+           (SELECT count(DISTINCT status) FROM staged WHERE status NOT IN ('FINISHED', 'SCHEDULED',
+                'TIMED', 'POSTPONED', 'CANCELLED', 'IN_PLAY', 'PAUSED', 'SUSPENDED'))
+    UNION ALL SELECT 'dim_teams', 'team_id', 'unique',
+           (SELECT count(*) FROM (SELECT team_id FROM ranked_teams WHERE team_id IS NOT NULL
+                                  GROUP BY team_id HAVING count(*) > 1))
+    UNION ALL SELECT 'dim_teams', 'team_id', 'not_null',
+           (SELECT count(*) FROM ranked_teams WHERE team_id IS NULL)
+    UNION ALL SELECT 'dim_teams', 'total_points', 'not_null',
+           (SELECT count(*) FROM ranked_teams WHERE total_points IS NULL)
+    UNION ALL SELECT 'fct_matches', 'match_id', 'unique',
+           (SELECT count(*) FROM (SELECT match_id FROM results WHERE match_id IS NOT NULL
+                                  GROUP BY match_id HAVING count(*) > 1))
+    UNION ALL SELECT 'fct_matches', 'match_id', 'not_null',
+           (SELECT count(*) FROM results WHERE match_id IS NULL)
+)
+SELECT model, "column", "check", failures, failures = 0 AS passed FROM checks"""
