@@ -202,3 +202,72 @@ checks AS (
            (SELECT count(*) FROM results WHERE match_id IS NULL)
 )
 SELECT model, "column", "check", failures, failures = 0 AS passed FROM checks"""
+
+_RAW_COLUMNS_SQL = """ingested_at, execution_date, match_id, match_date, status, matchday, stage,
+       home_team_id, home_team_name, home_team_short, away_team_id, away_team_name,
+       away_team_short, home_score, away_score, home_score_ht, away_score_ht, winner,
+       timezone('UTC', match_timestamp) AS match_timestamp, total_goals, home_result"""
+
+# The raw table as stored (timestamps as UTC wall time).
+RAW_TABLE_SQL = f"SELECT {_RAW_COLUMNS_SQL} FROM loaded_matches"
+
+# Every raw row projected to the staged columns.
+STAGING_CAST_SQL = """
+SELECT match_id, home_team_id, away_team_id, timezone('UTC', match_timestamp) AS match_timestamp,
+       matchday, status, stage, home_team_name, home_team_short, away_team_name, away_team_short,
+       home_score, away_score, home_score_ht, away_score_ht, total_goals, winner, home_result,
+       CAST(ingested_at AS TIMESTAMP) AS ingested_at, execution_date
+FROM loaded_matches"""
+
+# The latest raw row of every match, all 21 columns.
+LATEST_PER_KEY_SQL = STAGED_SQL_CTE + f"SELECT {_RAW_COLUMNS_SQL} FROM ranked WHERE rn = 1"
+
+# Points of every raw row from its home result.
+MATCH_POINTS_SQL = """
+SELECT match_id, ingested_at, home_result,
+       CAST(CASE home_result WHEN 'WIN' THEN 3 WHEN 'DRAW' THEN 1 WHEN 'LOSS' THEN 0 END AS BIGINT) AS home_points,
+       CAST(CASE home_result WHEN 'LOSS' THEN 3 WHEN 'DRAW' THEN 1 WHEN 'WIN' THEN 0 END AS BIGINT) AS away_points
+FROM loaded_matches"""
+
+# Home minus away score of every raw row.
+HOME_GOAL_DIFF_SQL = """
+SELECT match_id, ingested_at, home_score, away_score, home_score - away_score AS home_goal_diff
+FROM loaded_matches"""
+
+# Team ids occurring more than once in the league table.
+CHECK_UNIQUE_SQL = STAGED_SQL_CTE + """
+SELECT team_id AS value, count(*) AS n FROM ranked_teams
+WHERE team_id IS NOT NULL GROUP BY team_id HAVING count(*) > 1"""
+
+# Staged status values outside the accepted list.
+CHECK_ACCEPTED_VALUES_SQL = STAGED_SQL_CTE + """
+SELECT status AS value, count(*) AS n FROM staged
+WHERE status IS NOT NULL AND status NOT IN ('FINISHED', 'SCHEDULED', 'TIMED', 'POSTPONED',
+                                            'CANCELLED', 'IN_PLAY', 'PAUSED', 'SUSPENDED')
+GROUP BY status"""
+
+# Per load date: rows, loads, distinct rows, exact duplicates, matches, superseded rows.
+RERUN_DUPLICATES_SQL = """
+WITH per_date AS (
+    SELECT execution_date, count(*) AS rows, count(DISTINCT ingested_at) AS loads,
+           count(DISTINCT match_id) AS matches
+    FROM loaded_matches GROUP BY execution_date
+),
+distinct_rows AS (
+    SELECT execution_date, count(*) AS distinct_rows
+    FROM (SELECT DISTINCT * FROM loaded_matches) GROUP BY execution_date
+),
+latest AS (
+    SELECT execution_date, match_id, max(CAST(ingested_at AS TIMESTAMP)) AS latest
+    FROM loaded_matches GROUP BY execution_date, match_id
+),
+superseded AS (
+    SELECT l.execution_date, count(*) AS superseded
+    FROM loaded_matches l JOIN latest t
+      ON l.execution_date = t.execution_date AND l.match_id = t.match_id
+    WHERE CAST(l.ingested_at AS TIMESTAMP) < t.latest GROUP BY l.execution_date
+)
+SELECT p.execution_date, p.rows, p.loads, d.distinct_rows, p.rows - d.distinct_rows AS exact_duplicates,
+       p.matches, coalesce(s.superseded, 0) AS superseded
+FROM per_date p JOIN distinct_rows d USING (execution_date)
+LEFT JOIN superseded s USING (execution_date)"""

@@ -95,6 +95,4 @@ def materialize_staging_view(spark: SparkSession, raw_table: str, name: str = "s
     return create_view(spark, name, staging_view_sql(raw_table), namespace)
 
 
-# SQL statements of load reports over a table named loaded_matches.
-TABLE_SCAN_SQL = "SELECT * FROM loaded_matches"
 TABLE_TRUNCATE_LOAD_SQL = "SELECT 'raw_matches' AS table_name, count(*) AS rows_loaded FROM loaded_matches"
