@@ -55,25 +55,28 @@ def clean_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_clean(spark: SparkSession, envelopes: DataFrame, output_path: str,
-              require_all: bool = False) -> DataFrame:
+              require_all: bool = False, rejected_path: str | None = None) -> DataFrame:
     """Gate, then write accepted batches; return the rejected batches with their counts.
 
     The gate is evaluated before anything is written.  With ``require_all``
     any rejected batch fails the run (``BatchRejected``) and nothing is written.
+    With ``rejected_path`` the rejected batches are also written there.
     """
     rows, gate = clean_envelopes(envelopes)
     gate = gate.persist()
-    rejected = gate.where(~F.col("passed"))
-    bad = rejected.limit(1).collect()
-    if bad and require_all:
-        r = bad[0]
+    rejected = gate.where(~F.col("passed")).select(*BATCH_KEYS, "total_rows", "null_match_ids")
+    first = rejected.limit(1).collect()
+    if first and require_all:
+        r = first[0]
         gate.unpersist()
         raise BatchRejected(f"batch {r['competition']} {r['ingested_at']}: "
                             f"{r['total_rows']} rows, {r['null_match_ids']} NULL match ids")
     write_processed(rows, output_path)
-    for r in rejected.select(*BATCH_KEYS, "total_rows", "null_match_ids").toLocalIterator():
-        log.warning("rejected batch %s %s: %s rows, %s NULL match ids",
-                    r["competition"], r["ingested_at"], r["total_rows"], r["null_match_ids"])
+    if rejected_path is not None:
+        rejected.write.mode("overwrite").parquet(rejected_path)
+    if first:
+        log.warning("rejected batches (no elements or a NULL match id): %d; first %s %s",
+                    rejected.count(), first[0]["competition"], first[0]["ingested_at"])
     return rejected
 
 
@@ -85,6 +88,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input-format", choices=["documents", "raw-zone"], default="documents")
     parser.add_argument("--require-all", action="store_true",
                         help="fail the run when any batch is rejected")
+    parser.add_argument("--rejected-path", help="where to write the rejected batches")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     from matchlake.session import build_session
@@ -93,8 +97,8 @@ def main(argv: list[str] | None = None) -> None:
         envelopes = read_raw_zone(spark, args.input_path)
     else:
         envelopes = read_json_documents(spark, args.input_path).drop("object_path")
-    rejected = run_clean(spark, envelopes, args.output_path, require_all=args.require_all)
-    log.info("rejected batches: %d", rejected.count())
+    run_clean(spark, envelopes, args.output_path, require_all=args.require_all,
+              rejected_path=args.rejected_path)
     spark.stop()
 
 

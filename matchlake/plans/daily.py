@@ -11,10 +11,17 @@ Steps, in one Spark application:
    write the quality report.
 
 Rerunning a date gives the same outputs.
+
+Run from the command line::
+
+    spark-submit -m matchlake.plans.daily --raw-root raw/ --processed-root processed/ \
+        --lake-root warehouse/ --execution-date 2026-06-10 --competition PL
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +57,26 @@ def daily_match_load(spark: SparkSession, raw_root: str, processed_root: str, la
     return spark.table(catalog.qualified(namespace, "dim_teams"))
 
 
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Run the daily load for one execution date.")
+    parser.add_argument("--raw-root", required=True)
+    parser.add_argument("--processed-root", required=True)
+    parser.add_argument("--lake-root", required=True, help="location of the warehouse tables")
+    parser.add_argument("--execution-date", required=True)
+    parser.add_argument("--competition", default="PL")
+    args = parser.parse_args(argv)
+    from matchlake.session import build_session
+    spark = build_session(app_name="matchlake-daily")
+    table = daily_match_load(spark, args.raw_root, args.processed_root, args.lake_root,
+                             args.execution_date, args.competition)
+    table.show(truncate=False)
+    spark.stop()
+
+
+if __name__ == "__main__":
+    main()
+
+
 # SQL statement of the daily league table over a table named match_payloads (competition
 # PL, its greatest execution date); a rejected batch gives no rows.
 DAILY_MATCH_LOAD_SQL = """

@@ -24,8 +24,10 @@ def resolve_namespace(namespace: str | None) -> str:
     return namespace.strip()
 
 
-def ensure_namespace(spark: SparkSession, namespace: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+def ensure_namespace(spark: SparkSession, namespace: str, lake_root: str | None = None) -> None:
+    """Create the namespace if absent (its folder below ``lake_root`` when given)."""
+    where = f" LOCATION '{lake_root.rstrip('/')}/{namespace}.db'" if lake_root else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`{where}")
 
 
 def qualified(namespace: str | None, name: str) -> str:
@@ -40,7 +42,7 @@ def write_table(spark: SparkSession, rows: DataFrame, name: str, namespace: str
     are scanned once.
     """
     ns = resolve_namespace(namespace)
-    ensure_namespace(spark, ns)
+    ensure_namespace(spark, ns, lake_root)
     obs = Observation(f"rows_{ns}_{name}")
     observed = rows.observe(obs, F.count(F.lit(1)).alias("rows"))
     (observed.write.mode("overwrite").format("parquet")
@@ -80,19 +82,20 @@ def staging_view_sql(raw_table: str) -> str:
             f"WHERE match_id IS NOT NULL GROUP BY match_id)")
 
 
-def create_view(spark: SparkSession, name: str, sql: str, namespace: str | None = None) -> str:
+def create_view(spark: SparkSession, name: str, sql: str, namespace: str | None = None,
+                lake_root: str | None = None) -> str:
     """Create or replace a catalog view; it re-reads its tables whenever it is queried."""
     ns = resolve_namespace(namespace)
-    ensure_namespace(spark, ns)
+    ensure_namespace(spark, ns, lake_root)
     view = qualified(ns, name)
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {sql}")
     return view
 
 
 def materialize_staging_view(spark: SparkSession, raw_table: str, name: str = "stg_matches",
-                             namespace: str | None = None) -> str:
+                             namespace: str | None = None, lake_root: str | None = None) -> str:
     """Publish staging as a view over the raw table."""
-    return create_view(spark, name, staging_view_sql(raw_table), namespace)
+    return create_view(spark, name, staging_view_sql(raw_table), namespace, lake_root)
 
 
 TABLE_TRUNCATE_LOAD_SQL = "SELECT 'raw_matches' AS table_name, count(*) AS rows_loaded FROM loaded_matches"
