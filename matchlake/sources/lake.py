@@ -45,11 +45,21 @@ BOM = "\ufeff"  # byte-order mark some writers put before a document
 # --- raw zone ----------------------------------------------------------------------------
 
 def latest_landing(envelopes: DataFrame) -> DataFrame:
-    """Per (competition, execution_date), the envelope landed last (greatest ingest instant)."""
-    packed = F.struct(ingest_ts("ingested_at").alias("ts"), "ingested_at", "source", "data")
-    return (envelopes.groupBy("competition", "execution_date")
-            .agg(F.max(packed).alias("e"))
-            .select("e.ingested_at", "execution_date", "e.source", "competition", "e.data"))
+    """Per (competition, execution_date), the envelope landed last (greatest ingest instant).
+
+    Envelopes are large, so they are not shuffled: each row gets a stable id,
+    a key-only aggregate picks the winning id per (competition, date) (replayed
+    copies resolve to one of them), and a semi join keeps that row where it
+    was read.  The key list has one row per competition and date, so adaptive
+    execution broadcasts it.
+    """
+    tagged = envelopes.withColumn("_row", F.monotonically_increasing_id())
+    winner = F.max(F.struct(ingest_ts("ingested_at").alias("ts"), F.col("ingested_at"),
+                            (-F.col("_row")).alias("first")))
+    keys = (tagged.groupBy("competition", "execution_date").agg(winner.alias("w"))
+            .select("competition", "execution_date", (-F.col("w.first")).alias("_row")))
+    return (tagged.join(keys, ["competition", "execution_date", "_row"], "left_semi")
+            .select("ingested_at", "execution_date", "source", "competition", "data"))
 
 
 def write_raw_zone(envelopes: DataFrame, root: str) -> None:
@@ -62,7 +72,10 @@ def write_raw_zone(envelopes: DataFrame, root: str) -> None:
         date_part("execution_date", 1).alias("year"),
         date_part("execution_date", 2).alias("month"),
         date_part("execution_date", 3).alias("day"))
-    (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Distributing by the partition columns spreads serialisation over all
+    # tasks and sends each object to exactly one writer (one file per folder).
+    (landed.repartition(*RAW_PARTITIONS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*RAW_PARTITIONS).json(root))
 
 
