@@ -175,10 +175,11 @@ def list_partition_values(spark: SparkSession, root: str, column: str) -> list[s
 def publish_processed(spark: SparkSession, rows: DataFrame, root: str) -> list[str]:
     """Publish processed rows per execution date below ``root``; return the dates written.
 
-    Dates not yet in the zone are written in one pass (dynamic partition
-    overwrite by execution_date, year and month).  A date already published
-    is replaced wholly, its own folder statically overwritten, so months its
-    matches moved away from do not linger.
+    Dates not yet in the zone are written in one pass, appended as new
+    ``execution_date=`` folders (nothing there to replace).  A date already
+    published is replaced wholly, its own folder statically overwritten, so
+    months its matches moved away from do not linger.  A run that failed
+    half-way leaves its dates' folders behind, so a rerun replaces them.
     """
     dates = [r[0] for r in rows.select("execution_date").distinct().collect()]
     existing = set(list_partition_values(spark, root, "execution_date"))
@@ -186,8 +187,7 @@ def publish_processed(spark: SparkSession, rows: DataFrame, root: str) -> list[s
     if fresh:
         (rows.where(F.col("execution_date").isin(fresh))
          .hint("rebalance", "execution_date", "year", "month")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("execution_date", "year", "month").parquet(root))
+         .write.mode("append").partitionBy("execution_date", "year", "month").parquet(root))
     for d in sorted(set(dates) & existing):
         write_processed(rows.where(F.col("execution_date") == d).drop("execution_date"),
                         date_path(root, d))
