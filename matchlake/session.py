@@ -54,10 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-        if not root:
-            root = tempfile.mkdtemp(prefix="matchlake-checkpoints-")
-            spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        root = sc.getConf().get(CHECKPOINT_DIR_KEY, None) or \
+            tempfile.mkdtemp(prefix="matchlake-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir() or root
     return root.rstrip("/")
