@@ -159,12 +159,21 @@ def date_path(root: str, execution_date: str) -> str:
     return f"{root.rstrip('/')}/execution_date={execution_date}"
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p))
+
+
 def list_partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
     """Values of ``column=<value>`` folders directly below ``root`` (driver-side listing)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(root)
-    fs = p.getFileSystem(conf)
+    fs, p = _fs_path(spark, root)
     if not fs.exists(p):
         return []
     prefix = f"{column}="
@@ -207,6 +216,8 @@ def scan_parquet_prefix(spark: SparkSession, prefix: str,
     a prefix without any Parquet file raises ``ValueError`` instead of giving
     an empty table.
     """
+    if not path_exists(spark, prefix):
+        raise ValueError(f"no Parquet files below {prefix}: the prefix does not exist")
     df = (spark.read.schema(schema).option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.parquet").parquet(prefix))
     if not df.inputFiles():

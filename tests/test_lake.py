@@ -130,6 +130,8 @@ def test_publish_replaces_a_rerun_date_only(spark):
 
 def test_prefix_scan_skips_markers_and_raises_when_empty(spark):
     prefix = fresh()
+    with pytest.raises(ValueError):
+        lake.scan_parquet_prefix(spark, os.path.join(prefix, "missing"))
     with pytest.raises(ValueError):
         lake.scan_parquet_prefix(spark, prefix)
     open(os.path.join(prefix, "_SUCCESS"), "w").close()

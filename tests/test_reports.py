@@ -117,3 +117,6 @@ def test_outcome_model_scores_fixtures(spark, sf_mid):
         assert r.predicted in ("HOME_TEAM", "DRAW", "AWAY_TEAM")
     acc = accuracy.first()
     assert acc.matches > 0 and 0.0 <= acc.accuracy <= 1.0
+    # Held out in time, the model should do about as well as always picking a home
+    # win (the strongest single guess), never much worse.
+    assert acc.accuracy >= acc.home_win_rate - 0.05
