@@ -47,7 +47,7 @@ def daily_match_load(spark: SparkSession, raw_root: str, processed_root: str, la
         detail = ", ".join(f"{r['ingested_at']}: {r['total_rows']} rows, "
                            f"{r['null_match_ids']} NULL ids" for r in verdict) or "no landing"
         raise BatchRejected(f"{competition} {execution_date} rejected ({detail})")
-    publish_processed(spark, rows, processed_root)
+    publish_processed(spark, rows, processed_root, [execution_date])
     published = (spark.read.option("basePath", processed_root)
                  .parquet(date_path(processed_root, execution_date))
                  .withColumn("execution_date", F.col("execution_date").cast("string"))

@@ -181,7 +181,8 @@ def list_partition_values(spark: SparkSession, root: str, column: str) -> list[s
             if s.isDirectory() and s.getPath().getName().startswith(prefix)]
 
 
-def publish_processed(spark: SparkSession, rows: DataFrame, root: str) -> list[str]:
+def publish_processed(spark: SparkSession, rows: DataFrame, root: str,
+                      dates: list[str] | None = None) -> list[str]:
     """Publish processed rows per execution date below ``root``; return the dates written.
 
     Dates not yet in the zone are written in one pass, appended as new
@@ -189,8 +190,11 @@ def publish_processed(spark: SparkSession, rows: DataFrame, root: str) -> list[s
     published is replaced wholly, its own folder statically overwritten, so
     months its matches moved away from do not linger.  A run that failed
     half-way leaves its dates' folders behind, so a rerun replaces them.
+    Pass ``dates`` (the execution dates in ``rows``) when they are known, to
+    spare a pass over the rows.
     """
-    dates = [r[0] for r in rows.select("execution_date").distinct().collect()]
+    if dates is None:
+        dates = [r[0] for r in rows.select("execution_date").distinct().collect()]
     existing = set(list_partition_values(spark, root, "execution_date"))
     fresh = [d for d in dates if d not in existing]
     if fresh:
