@@ -151,10 +151,17 @@ def write_processed(rows: DataFrame, path: str) -> None:
     The ``rebalance`` hint lets adaptive execution split a large month over
     several tasks instead of funnelling it through one.
     """
-    (rows.hint("rebalance", "year", "month")
+    (_rebalanced(rows, "year", "month")
      .write.mode("overwrite").partitionBy("year", "month").parquet(path))
 
 
+def _rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows spread for a partitioned write: by the partition columns, over as many
+    tasks as the cluster has cores, with large partitions split by adaptive execution."""
+    writers = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance", writers, *columns)
+
+
 def date_path(root: str, execution_date: str) -> str:
     return f"{root.rstrip('/')}/execution_date={execution_date}"
 
@@ -198,8 +205,8 @@ def publish_processed(spark: SparkSession, rows: DataFrame, root: str,
     existing = set(list_partition_values(spark, root, "execution_date"))
     fresh = [d for d in dates if d not in existing]
     if fresh:
-        (rows.where(F.col("execution_date").isin(fresh))
-         .hint("rebalance", "execution_date", "year", "month")
+        (_rebalanced(rows.where(F.col("execution_date").isin(fresh)),
+                     "execution_date", "year", "month")
          .write.mode("append").partitionBy("execution_date", "year", "month").parquet(root))
     for d in sorted(set(dates) & existing):
         write_processed(rows.where(F.col("execution_date") == d).drop("execution_date"),
