@@ -8,7 +8,7 @@ are reported with their counts.
 
 Run from the command line::
 
-    spark-submit -m matchlake.plans.clean --input-path raw/ --output-path processed/
+    spark-submit --py-files matchlake.zip matchlake/plans/clean.py --input-path raw/ --output-path processed/
 """
 
 from __future__ import annotations

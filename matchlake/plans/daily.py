@@ -14,7 +14,7 @@ Rerunning a date gives the same outputs.
 
 Run from the command line::
 
-    spark-submit -m matchlake.plans.daily --raw-root raw/ --processed-root processed/ \
+    spark-submit --py-files matchlake.zip matchlake/plans/daily.py --raw-root raw/ --processed-root processed/ \
         --lake-root warehouse/ --execution-date 2026-06-10 --competition PL
 """
 
