@@ -58,6 +58,22 @@ def latest_by_ingest(raw: DataFrame, key: str = "match_id") -> DataFrame:
                           [ingest_ts("ingested_at")])
 
 
+def drop_replays(envelopes: DataFrame, batch_keys: Sequence[str] = ("competition", "ingested_at")
+                 ) -> DataFrame:
+    """Keep one copy of every batch (replays are exact copies of an envelope).
+
+    Instead of shuffling whole envelopes to deduplicate them, each row gets a
+    stable id, the smallest id per batch is found with a small aggregate
+    (combined map-side, so a batch replayed a million times costs one row per
+    task), and rows are kept with a semi join; adaptive execution broadcasts
+    the batch list when it is small and splits a skewed partition otherwise.
+    """
+    keys = list(batch_keys)
+    tagged = envelopes.withColumn("_row", F.monotonically_increasing_id())
+    firsts = tagged.groupBy(*keys).agg(F.min("_row").alias("_row"))
+    return tagged.join(firsts, [*keys, "_row"], "left_semi").drop("_row")
+
+
 def match_elements(envelopes: DataFrame, *carry: str) -> DataFrame:
     """Exploded elements with a non-NULL id, plus ``ts`` (ingest instant) and ``id``."""
     return (explode_matches(envelopes, "competition", "ingested_at", *carry)
@@ -94,12 +110,12 @@ def appearances(envelopes: DataFrame) -> DataFrame:
     the greatest in element field order.  Columns: competition, id, ts,
     ingested_at, m.
 
-    Versions of a match at one instant are rare, so combining them before the
-    shuffle saves nothing; elements are instead hash-partitioned by
-    (competition, id) first.  That one exchange serves the collapse and every
-    window over a match's appearances downstream (no further shuffle).
+    Replayed envelopes are dropped first (without moving them); the versions
+    left at one instant are then rare, so elements are hash-partitioned by
+    (competition, id) directly.  That one exchange serves the collapse and
+    every window over a match's appearances downstream (no further shuffle).
     """
-    elements = match_elements(envelopes).repartition("competition", "id")
+    elements = match_elements(drop_replays(envelopes)).repartition("competition", "id")
     return (elements.groupBy("competition", "id", "ts")
             .agg(F.max(F.struct("m", "ingested_at")).alias(_LATEST))
             .select("competition", "id", "ts", f"{_LATEST}.ingested_at", f"{_LATEST}.m"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators.flatten import processed_matches
+from matchlake.operators.latest import drop_replays
 from matchlake.operators.quality import BatchRejected, gate_batches
 from matchlake.sources.lake import read_json_documents, read_raw_zone, write_processed
 
@@ -28,19 +29,6 @@ log = logging.getLogger(__name__)
 BATCH_KEYS = ["competition", "ingested_at"]
 
 
-def drop_replays(envelopes: DataFrame) -> DataFrame:
-    """Keep one copy of every batch.
-
-    Replays are exact copies, so instead of shuffling whole envelopes to
-    deduplicate them, each row gets a stable id, the smallest id per batch is
-    found with a small aggregate, and rows are kept with a semi join (adaptive
-    execution broadcasts the batch list when it is small enough).
-    """
-    tagged = envelopes.withColumn("_row", F.monotonically_increasing_id())
-    firsts = tagged.groupBy(*BATCH_KEYS).agg(F.min("_row").alias("_row"))
-    return tagged.join(firsts, [*BATCH_KEYS, "_row"], "left_semi").drop("_row")
-
-
 def clean_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(processed rows of accepted batches, gate result of every batch).
 
