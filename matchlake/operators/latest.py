@@ -107,18 +107,21 @@ def appearances(envelopes: DataFrame) -> DataFrame:
     """One appearance per (competition, id, ingest instant).
 
     Replays and elements repeated inside one array collapse into one appearance,
-    the greatest in element field order.  Columns: competition, id, ts,
+    the greatest in element field order.  Columns: competition, id, ts, day,
     ingested_at, m.
 
     Replayed envelopes are dropped first (without moving them); the versions
-    left at one instant are then rare, so elements are hash-partitioned by
-    (competition, id) directly.  That one exchange serves the collapse and
-    every window over a match's appearances downstream (no further shuffle).
+    left at one instant are then rare, so elements are hash-partitioned
+    directly, by (competition, id, UTC day of ingest): a match polled for a
+    long time is spread over its days instead of one task.  ``day`` is kept so
+    per-day windows downstream reuse that partitioning.
     """
-    elements = match_elements(drop_replays(envelopes)).repartition("competition", "id")
-    return (elements.groupBy("competition", "id", "ts")
+    elements = (match_elements(drop_replays(envelopes))
+                .withColumn("day", F.to_date("ts"))
+                .repartition("competition", "id", "day"))
+    return (elements.groupBy("competition", "id", "day", "ts")
             .agg(F.max(F.struct("m", "ingested_at")).alias(_LATEST))
-            .select("competition", "id", "ts", f"{_LATEST}.ingested_at", f"{_LATEST}.m"))
+            .select("competition", "id", "ts", "day", f"{_LATEST}.ingested_at", f"{_LATEST}.m"))
 
 
 def tracked_state(m: str | Column = "m") -> Column:
