@@ -10,6 +10,7 @@ from matchlake.functions import kickoff_ts
 from matchlake.operators import flatten as fl
 from matchlake.operators import profile, quality
 from matchlake.operators import results as rs
+from matchlake.plans import models
 from matchlake.session import use_utc
 from matchlake.sources.tables import read_payloads
 
@@ -72,7 +73,7 @@ def validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_null_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elements with a match id, each as often as it occurs."""
     flat = _flat(spark, data_dir, "ingested_at", "competition", fields=("match_id", "status"))
-    return flat.where(F.col("match_id").isNotNull()).select(
+    return models.drop_null_keys(flat, "match_id").select(
         "ingested_at", "competition", "match_id", "status")
 
 

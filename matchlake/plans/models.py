@@ -46,12 +46,6 @@ def finished_matches(staged: DataFrame) -> DataFrame:
     return staged.where(F.col("status") == FINISHED)
 
 
-def with_points(rows: DataFrame) -> DataFrame:
-    """Append home_points and away_points from home_result."""
-    return rows.select("*", home_points().alias("home_points"),
-                       away_points().alias("away_points"))
-
-
 def int_match_results(staged: DataFrame) -> DataFrame:
     """Results: finished staged matches, points from home_result, home goal difference."""
     return finished_matches(staged).select(
