@@ -1,18 +1,13 @@
-"""Jobs keeping the current state of the feed: date-by-date upserts, streams, the daily load."""
+"""Jobs keeping the current state of the feed: date-by-date upserts and streams."""
 
 from __future__ import annotations
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from matchlake.operators.quality import BatchRejected
-from matchlake.plans.daily import daily_match_load as run_daily
 from matchlake.plans.upsert import current_matches, upsert_by_date
-from matchlake.schemas import LEAGUE_COLUMNS
 from matchlake.session import scratch_path, use_utc
-from matchlake.sources.lake import write_raw_zone
 from matchlake.sources.tables import read_payloads
 from matchlake.streaming import feed as streams
 
@@ -64,25 +59,3 @@ def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root, ck = _stream_roots(spark, "stream-counts")
     streams.run_ingest_counts(spark, data_dir, f"{root}/counts", ck, PAYLOAD_FILE)
     return streams.run_ingest_counts(spark, data_dir, f"{root}/counts", ck, PAYLOAD_FILE)
-
-
-def daily_match_load(spark: SparkSession, data_dir: str, competition: str = "PL",
-                     execution_date: str | None = None) -> DataFrame:
-    """Land the feed, then run the daily load for the competition's latest execution date.
-
-    A rejected batch fails the run before anything is written; the job then
-    returns an empty league table.
-    """
-    use_utc(spark)
-    env = read_payloads(spark, data_dir)
-    root = scratch_path(spark, "daily")
-    write_raw_zone(env, f"{root}/raw")
-    if execution_date is None:
-        execution_date = (env.where(F.col("competition") == competition)
-                          .agg(F.max("execution_date")).collect()[0][0])
-    try:
-        return run_daily(spark, f"{root}/raw", f"{root}/processed", f"{root}/warehouse",
-                         execution_date, competition)
-    except BatchRejected:
-        return spark.createDataFrame([], ", ".join(
-            f"{c} {'string' if c == 'team_name' else 'bigint'}" for c in LEAGUE_COLUMNS))

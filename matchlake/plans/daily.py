@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.operators.quality import BatchRejected
-from matchlake.plans import models
 from matchlake.plans.clean import clean_envelopes
 from matchlake.plans.marts import MART_NAMESPACE, build_marts
 from matchlake.schemas import RAW_COLUMNS
@@ -75,38 +74,3 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
-
-
-# SQL statement of the daily league table over a table named match_payloads (competition
-# PL, its greatest execution date); a rejected batch gives no rows.
-DAILY_MATCH_LOAD_SQL = """
-WITH d AS (SELECT max(execution_date) AS d FROM match_payloads WHERE competition = 'PL'),
-batch AS (
-    SELECT * FROM match_payloads
-    WHERE competition = 'PL' AND execution_date = (SELECT d FROM d)
-    ORDER BY CAST(ingested_at AS TIMESTAMP) DESC LIMIT 1
-),
-ok AS (
-    SELECT * FROM batch
-    WHERE coalesce(len(data.matches), 0) > 0 AND len(list_filter(data.matches, lambda x: x.id IS NULL)) = 0
-),
-rows AS (
-    SELECT ingested_at, execution_date, unnest(data.matches) AS m FROM ok
-),
-loaded_matches AS (
-    SELECT ingested_at, execution_date, m.id AS match_id, m.utcDate AS match_date, m.status AS status,
-           m.matchday AS matchday, m.stage AS stage, m.homeTeam.id AS home_team_id,
-           m.homeTeam.name AS home_team_name, m.homeTeam.shortName AS home_team_short,
-           m.awayTeam.id AS away_team_id, m.awayTeam.name AS away_team_name,
-           m.awayTeam.shortName AS away_team_short, m.score.fullTime.home AS home_score,
-           m.score.fullTime.away AS away_score, m.score.halfTime.home AS home_score_ht,
-           m.score.halfTime.away AS away_score_ht, m.score.winner AS winner,
-           try_strptime(m.utcDate, '%Y-%m-%dT%H:%M:%SZ') AS match_timestamp,
-           m.score.fullTime.home + m.score.fullTime.away AS total_goals,
-           CASE m.score.winner WHEN 'HOME_TEAM' THEN 'WIN' WHEN 'AWAY_TEAM' THEN 'LOSS'
-                               WHEN 'DRAW' THEN 'DRAW' ELSE 'UNKNOWN' END AS home_result
-    FROM rows
-),""" + models.STAGED_SQL_CTE.replace("WITH", "", 1) + """
-SELECT team_id, team_name, home_matches, away_matches, total_matches, total_points,
-       total_goals_scored, total_goals_conceded, goal_difference, league_position
-FROM ranked_teams"""

@@ -24,9 +24,3 @@ def warehouse_load(spark: SparkSession, processed_prefix: str, lake_root: str,
     return (loaded.groupBy("ingested_at")
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.count_distinct("match_id").alias("matches")))
-
-
-# SQL statement of the load report over a table named loaded_matches (date 2026-06-10).
-WAREHOUSE_LOAD_SQL = """
-SELECT ingested_at, count(*) AS rows, count(DISTINCT match_id) AS matches
-FROM loaded_matches WHERE execution_date = '2026-06-10' GROUP BY ingested_at"""

@@ -95,6 +95,19 @@ def read_raw_zone(spark: SparkSession, root: str, execution_date: str | None = N
     return df
 
 
+def raw_zone_snapshot(spark: SparkSession, root: str, execution_date: str) -> DataFrame:
+    """The landed snapshot of one execution date: one row per element of its envelopes.
+
+    Only that date's partition folders are read.  Columns: competition,
+    ingested_at, execution_date, match_id (may be NULL) and status as received.
+    """
+    snap = read_raw_zone(spark, root, execution_date=execution_date)
+    return (snap.select("competition", "ingested_at", "execution_date",
+                        F.explode("data.matches").alias("m"))
+            .select("competition", "ingested_at", "execution_date",
+                    F.col("m.id").alias("match_id"), F.col("m.status").alias("status")))
+
+
 # --- JSON documents -----------------------------------------------------------------------
 
 def _clean_body(body: Column) -> Column:
