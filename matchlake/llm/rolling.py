@@ -50,13 +50,18 @@ def _run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word of all texts in order, and each text's first word (one more at the end)."""
+def word_hashes(texts: list[bytes], lead: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word of all texts in order, and each text's first word (one more at the end).
+
+    With `lead`, only so many leading bytes of each word count.
+    """
     data = np.frombuffer(b" ".join(texts) + b" ", dtype=np.uint8)
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[1:] = _IN_WORD[data]
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
+    if lead:
+        ends = np.minimum(ends, starts + lead)
     text_starts = np.zeros(len(texts) + 1, dtype=np.int64)
     np.cumsum([len(t) + 1 for t in texts], out=text_starts[1:])
     return _run_hashes(_BYTE_CODE[data], starts, ends), np.searchsorted(starts, text_starts)

@@ -26,7 +26,7 @@ documents, ordered by a hash of the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -149,17 +149,20 @@ def repeated_windows(docs: DataFrame, min_words: int = 20, seed_words: int = 8,
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
-                   min_words: int = 20, seed_words: int = 8, filter_bits: int = 26) -> DataFrame:
+                   min_words: int = 20, seed_words: int = 8, filter_bits: int = 26, carry: Sequence[str] = ()) -> DataFrame:
     """Per document: doc_id, n_words, n_removed, spans of removed words (first, end), and the kept text.
 
-    `kept` joins the words that stay by one space.
+    `kept` joins the words that stay by one space.  The columns named in `carry`
+    come along unchanged in the struct `carried`.
     """
-    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                       F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
+    carried = docs.schema["carried"].dataType.simpleString()
     docs = docs.withColumn("version", F.hash("text"))
     repeats = repeated_windows(docs, min_words, seed_words, filter_bits)
     joined = (docs.withColumn("key", F.coalesce("doc_id", F.lit(-(1 << 63)))).alias("d")
               .join(repeats.alias("r"), F.expr("d.key = r.doc_id AND d.version = r.version"), "left")
-              .select("d.doc_id", "d.text", "r.repeats"))
+              .select("d.doc_id", "d.text", "d.carried", "r.repeats"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,8 +188,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
                 pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))),
-                pa.array(kept, pa.binary()).cast(pa.string()),
-            ], ["doc_id", "n_words", "n_removed", "spans", "kept"])
+                pa.array(kept, pa.binary()).cast(pa.string()), batch.column("carried"),
+            ], ["doc_id", "n_words", "n_removed", "spans", "kept", "carried"])
 
-    return joined.mapInArrow(
-        cut, "doc_id long, n_words long, n_removed long, spans array<struct<first:int,end:int>>, kept string")
+    return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, "
+                                  f"spans array<struct<first:int,end:int>>, kept string, carried {carried}")
