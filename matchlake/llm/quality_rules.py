@@ -25,7 +25,7 @@ _SPACES = " \t\n\x0b\x0c\r"
 _SYMBOLS = "#*$%&|<>"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: Shares that rules may test; none depends on the length of the text alone.
-SHARES = ("symbols", "upper", "marks", "repeats", "dup_lines", "distinct_words", "word_length")
+SHARES = ("symbols", "upper", "marks", "repeats", "dup_lines", "word_length")
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -45,10 +45,17 @@ def _repeated_words(words: Column) -> Column:
             F.get(at, i + 1) - p, F.lit(_REPEAT_WORDS))))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda total, n: total + n)
 
-    starts = F.when(F.size(words) >= _REPEAT_WORDS, F.sequence(F.lit(1), F.size(words) - (_REPEAT_WORDS - 1)))
-    runs = F.transform(F.coalesce(starts, F.array().cast("array<int>")), lambda at: F.struct(
-        F.xxhash64(F.slice(words, at, _REPEAT_WORDS)).alias("hash"), at.alias("at")))
-    return _let(F.sort_array(runs), lambda found: _let(positions(found), covered))
+    def repeats(hashes: Column) -> Column:
+        # most texts repeat nothing; plain numbers sort fast and tell so
+        none = _let(F.sort_array(hashes), lambda found: ~F.exists(
+            F.transform(found, lambda h, i: F.coalesce(h == F.get(found, i - 1), F.lit(False))), lambda equal: equal))
+        runs = F.transform(hashes, lambda h, at: F.struct(h.alias("hash"), at.alias("at")))
+        return F.when(none, F.lit(0).cast("long")).otherwise(
+            _let(F.sort_array(runs), lambda found: _let(positions(found), covered)))
+
+    starts = F.sequence(F.lit(1), F.size(words) - (_REPEAT_WORDS - 1))
+    return F.when(F.size(words) < _REPEAT_WORDS, F.lit(0).cast("long")).otherwise(
+        _let(F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, _REPEAT_WORDS))), repeats))
 
 
 def text_counts(text: Column) -> Column:
@@ -62,14 +69,14 @@ def text_counts(text: Column) -> Column:
 
     size = F.length(text).cast("long")
     of_words = _let(words, lambda w: F.struct(
-        F.size(w).cast("long").alias("n_words"), _repeated_words(w).alias("n_repeat_words"),
-        F.size(F.array_distinct(w)).cast("long").alias("n_distinct")))
-    dup_lines = _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long"))
+        F.size(w).cast("long").alias("n_words"), _repeated_words(w).alias("n_repeat_words")))
+    # equal lines are neighbours once sorted; array_distinct compares strings pair by pair
+    dup_lines = _let(F.sort_array(lines), lambda x: F.size(
+        F.filter(x, lambda line, i: line == F.get(x, i - 1))).cast("long"))
     return _let(of_words, lambda w: F.struct(
         w["n_words"].alias("n_words"), without(_SPACES).alias("word_chars"),
         (size - without(_SYMBOLS)).alias("n_symbols"), dup_lines.alias("n_dup_lines"),
-        w["n_repeat_words"].alias("n_repeat_words"), w["n_distinct"].alias("n_distinct"),
-        (size - without(_UPPER)).alias("n_upper"), (size - without("!?")).alias("n_marks")))
+        w["n_repeat_words"].alias("n_repeat_words"), (size - without(_UPPER)).alias("n_upper"), (size - without("!?")).alias("n_marks")))
 
 
 def base_failed(counts: Column) -> Column:
@@ -81,7 +88,7 @@ def _shares(counts: Column) -> dict[str, Column]:
     words, chars = (F.greatest(counts[c], F.lit(1)) for c in ("n_words", "word_chars"))
     return dict(zip(SHARES, (
         counts["n_symbols"] / chars, counts["n_upper"] / chars, counts["n_marks"] / words,
-        counts["n_repeat_words"] / words, counts["n_dup_lines"] / words, counts["n_distinct"] / words, chars / words)))
+        counts["n_repeat_words"] / words, counts["n_dup_lines"] / words, chars / words)))
 
 
 @dataclass(frozen=True)

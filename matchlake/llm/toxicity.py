@@ -2,7 +2,7 @@
 
 A word is known by its leading bytes, which unites its endings.  Its probability
 has its class as context.  Each count of documents is lowered by a discount, and the mass that this frees goes to a backoff distribution that both
-classes share: a word's share of all distinct predecessors.  Both classes give
+classes share: in how many distinct documents, of either class, a word occurs.  Both classes give
 the backoff the same weight, so a word that neither knows favours none.
 
 A text is as toxic as its worst passage: over every run of `window` words, the
@@ -34,6 +34,7 @@ from matchlake.llm.rolling import slices, word_hashes
 from matchlake.llm.storage import materialise
 
 _SLOT_BITS = 22
+_SLOTS = (1 << _SLOT_BITS) - 1
 _BATCH_BYTES = 1 << 20
 _DISCOUNT = 2.0
 _LEADING_BYTES = 7
@@ -48,50 +49,38 @@ def _word_slots(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per class and slot: in how many texts it occurs, and a 64-bit sketch of the words before it."""
+    """Per class and slot: in how many texts of the batch it occurs."""
     for batch in batches:
-        texts, labels = batch.column("text").cast(pa.binary()).to_pylist(), batch.column("label").to_numpy()
-        for a, b in slices([t or b"" for t in texts], _BATCH_BYTES):
+        texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
+        labels = batch.column("label").to_numpy().astype(np.int64)
+        for a, b in slices(texts, _BATCH_BYTES):
             slots, firsts = _word_slots(texts[a:b])
-            if not len(slots):
-                continue
             text = np.repeat(np.arange(b - a), np.diff(firsts))
-            before = np.uint64(1) << (np.r_[0, slots[:-1]] & 63).astype(np.uint64)
-            key = labels[a:b][text].astype(np.int64) << _SLOT_BITS | slots
-            order = np.lexsort((text, key))
-            key, text, before = key[order], text[order], before[order]
-            heads = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-            new_text = np.r_[True, (key[1:] != key[:-1]) | (text[1:] != text[:-1])]
+            once = np.unique(text << _SLOT_BITS | slots)
+            keys, counts = np.unique(labels[a:b][once >> _SLOT_BITS] << _SLOT_BITS | once & _SLOTS, return_counts=True)
             yield pa.RecordBatch.from_arrays([
-                pa.array((key[heads] & ((1 << _SLOT_BITS) - 1)).astype(np.int32)),
-                pa.array((key[heads] >> _SLOT_BITS).astype(np.int32)),
-                pa.array(np.add.reduceat(new_text.astype(np.int64), heads)),
-                pa.array(np.bitwise_or.reduceat(before, heads).view(np.int64)),
-            ], ["slot", "label", "n", "before"])
+                pa.array((keys & _SLOTS).astype(np.int32)), pa.array((keys >> _SLOT_BITS).astype(np.int32)),
+                pa.array(counts.astype(np.int64))], ["slot", "label", "n"])
 
 
 def _log_ratios(counted: DataFrame) -> np.ndarray:
     """log P(word | toxic) - log P(word | ordinary) by slot."""
-    found = (counted.mapInArrow(_count_words, "slot int, label int, n long, before long")
-             .groupBy("slot").agg(
-                 F.sum(F.when(F.col("label") == 1, F.col("n")).otherwise(0)).cast("float").alias("toxic"),
-                 F.sum(F.when(F.col("label") == 0, F.col("n")).otherwise(0)).cast("float").alias("ordinary"),
-                 F.bit_count(F.bit_or("before")).cast("float").alias("before")).toArrow())
+    found = (counted.mapInArrow(_count_words, "slot int, label int, n long")
+             .groupBy("slot").agg(F.sum(F.col("n") * F.col("label")).cast("float").alias("toxic"),
+                                  F.sum(F.col("n") * (1 - F.col("label"))).cast("float").alias("ordinary")).toArrow())
     ratios = np.zeros(1 << _SLOT_BITS, dtype=np.float32)
-    toxic, ordinary, before = (found.column(c).to_numpy() for c in ("toxic", "ordinary", "before"))
-    if not (toxic.any() and ordinary.any()):
+    counts = [found.column(c).to_numpy().astype(np.float64) for c in ("toxic", "ordinary")]
+    left = [np.maximum(n - _DISCOUNT, 0) for n in counts]
+    if not (left[0].any() and left[1].any()):
         return ratios
-    # the number of distinct predecessors, from the share of the sketch's bits that are still clear
-    before = -64 * np.log1p(-np.minimum(before, 63.5) / 64)
-    backoff = before / before.sum()
-    left = [np.maximum(n - _DISCOUNT, 0) for n in (toxic, ordinary)]
-    weight = 1 - sum(n.sum() for n in left) / (toxic.sum() + ordinary.sum())
-    p = [(1 - weight) * n / max(n.sum(), 1) + weight * backoff for n in left]
-    ratios[found.column("slot").to_numpy()] = np.log(p[0] / p[1])
+    both = counts[0] + counts[1]
+    weight = 1 - (left[0].sum() + left[1].sum()) / both.sum()
+    toxic, ordinary = ((1 - weight) * n / n.sum() + weight * both / both.sum() for n in left)
+    ratios[found.column("slot").to_numpy()] = np.log(toxic / ordinary)
     return ratios
 
 
-def _worst_passages(texts: list[bytes | None], ratios: np.ndarray, window: int) -> np.ndarray:
+def _worst_passages(texts: list[bytes], ratios: np.ndarray, window: int) -> np.ndarray:
     """Each text's greatest mean log ratio over `window` words; a shorter text is filled with neutral ones."""
     slots, firsts = _word_slots(texts)
     total = np.r_[0, np.cumsum(ratios[slots], dtype=np.float64)]
