@@ -62,16 +62,12 @@ def drop_replays(envelopes: DataFrame, batch_keys: Sequence[str] = ("competition
                  ) -> DataFrame:
     """Keep one copy of every batch (replays are exact copies of an envelope).
 
-    Instead of shuffling whole envelopes to deduplicate them, each row gets a
-    stable id, the smallest id per batch is found with a small aggregate
-    (combined map-side, so a batch replayed a million times costs one row per
-    task), and rows are kept with a semi join; adaptive execution broadcasts
-    the batch list when it is small and splits a skewed partition otherwise.
+    Rows are told apart by their keys alone, so the result depends neither on
+    how the input is partitioned nor on the join that Spark picks.  Rows with a
+    NULL key belong to no batch and are left out.
     """
     keys = list(batch_keys)
-    tagged = envelopes.withColumn("_row", F.monotonically_increasing_id())
-    firsts = tagged.groupBy(*keys).agg(F.min("_row").alias("_row"))
-    return tagged.join(firsts, [*keys, "_row"], "left_semi").drop("_row")
+    return envelopes.dropna(subset=keys).dropDuplicates(keys)
 
 
 def match_elements(envelopes: DataFrame, *carry: str) -> DataFrame:

@@ -47,18 +47,14 @@ BOM = "\ufeff"  # byte-order mark some writers put before a document
 def latest_landing(envelopes: DataFrame) -> DataFrame:
     """Per (competition, execution_date), the envelope landed last (greatest ingest instant).
 
-    Envelopes are large, so they are not shuffled: each row gets a stable id,
-    a key-only aggregate picks the winning id per (competition, date) (replayed
-    copies resolve to one of them), and a semi join keeps that row where it
-    was read.  The key list has one row per competition and date, so adaptive
-    execution broadcasts it.
+    A key-only aggregate finds the newest instant of each date, a semi join keeps
+    its envelopes, and only these few are shuffled to leave one of replayed copies.
     """
-    tagged = envelopes.withColumn("_row", F.monotonically_increasing_id())
-    winner = F.max(F.struct(ingest_ts("ingested_at").alias("ts"), F.col("ingested_at"),
-                            (-F.col("_row")).alias("first")))
-    keys = (tagged.groupBy("competition", "execution_date").agg(winner.alias("w"))
-            .select("competition", "execution_date", (-F.col("w.first")).alias("_row")))
-    return (tagged.join(keys, ["competition", "execution_date", "_row"], "left_semi")
+    newest = (envelopes.groupBy("competition", "execution_date")
+              .agg(F.max(F.struct(ingest_ts("ingested_at").alias("ts"), "ingested_at"))["ingested_at"]
+                   .alias("ingested_at")))
+    keys = ["competition", "execution_date", "ingested_at"]
+    return (envelopes.join(newest, keys, "left_semi").dropDuplicates(keys)
             .select("ingested_at", "execution_date", "source", "competition", "data"))
 
 
