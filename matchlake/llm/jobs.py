@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchlake.llm.compression_quality import fit_compression
 from matchlake.llm.labelled import fold, labelled_texts
 from matchlake.llm.main_text import main_text_of
+from matchlake.llm.neighbours import nearest
 from matchlake.llm.packing import pack
 from matchlake.llm.quality_rules import judged, learn_rules
 from matchlake.llm.simhash import near_duplicates
 from matchlake.llm.substring_dedup import remove_repeats
 from matchlake.llm.toxicity import fit_toxicity
+from matchlake.llm.warc import base32_sha1, header, read_records, write_pages
+from matchlake.session import scratch_path
 
 #: Labelled documents that the quality learners read at most.
 LABELLED_SAMPLE = 20_000
@@ -53,6 +56,33 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", judged(F.col("text"), rules).alias("found")).select("doc_id", "found.*")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return nearest(read(spark, data_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its archive record tells it, after all pages were stored in web archives."""
+    path = scratch_path(spark, "archive")
+    write_pages(read(spark, data_dir, "pages"), path)
+    gap = F.lit(b"\r\n\r\n")
+    records = (read_records(spark, path).withColumn("start", F.position(gap, "content") + 4)
+               .withColumn("answer", F.col("content").substr(F.lit(1), F.col("start") - 1).cast("string"))
+               .withColumn("payload", F.col("content").substr(F.col("start"), F.octet_length("content"))))
+
+    def page(name: str) -> Column:
+        return F.regexp_extract(header(F.col("head"), name), r"<urn:page:(-?\d+)>", 1).try_cast("long")
+
+    full = header(F.col("head"), "WARC-Type") == "response"
+    return records.select(
+        page("WARC-Record-ID").alias("page_id"),
+        F.when(full, F.octet_length("payload")).otherwise(header(F.col("answer"), "Content-Length"))
+        .cast("long").alias("payload_bytes"),
+        F.when(full, base32_sha1(F.col("payload")))
+        .otherwise(F.substring_index(header(F.col("head"), "WARC-Payload-Digest"), ":", -1)).alias("payload_digest"),
+        header(F.col("head"), "WARC-Type").alias("record_type"), page("WARC-Refers-To").alias("refers_to"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as token ids in sequences of 2048, one row per piece."""
     pieces = pack(read(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
