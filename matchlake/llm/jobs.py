@@ -12,6 +12,7 @@ from matchlake.llm.labelled import fold, labelled_texts
 from matchlake.llm.main_text import main_text_of
 from matchlake.llm.neighbours import nearest
 from matchlake.llm.packing import pack
+from matchlake.llm.pieces import decode_pieces, encode_pieces
 from matchlake.llm.quality_rules import judged, learn_rules
 from matchlake.llm.simhash import near_duplicates
 from matchlake.llm.substring_dedup import remove_repeats
@@ -56,6 +57,16 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", judged(F.col("text"), rules).alias("found")).select("doc_id", "found.*")
 
 
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and checksum of every document's piece ids, and whether they decode to its text."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    ids = encode_pieces(read(spark, data_dir, "documents").select("doc_id", "text"), model)
+    return decode_pieces(ids, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_ids"),
+        F.crc32(F.array_join("ids", " ").cast("binary")).alias("ids_crc32"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"))
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     return nearest(read(spark, data_dir, "embeddings"), "vec_id % 20 = 0")

@@ -2,7 +2,7 @@
 
 NN-descent: a neighbour of a neighbour is probably a neighbour.  Vectors are
 sorted by the signs of random projections and cut into blocks of like ones; the
-first graph links each vector to its best within the block.  Then every round
+first graph links each vector to its best within its blocks in two such orders.  Then every round
 joins the vectors of a block with the neighbours of their neighbours, once for
 each block rather than for each vector, and keeps the best.  A search walks the
 finished graph greedily from a query's own place until its list stays the same.
@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 
 from matchlake.llm.storage import materialise
 
-_LISTS = "node long, block long, vector array<double>, near array<long>, scores array<double>"
+_LISTS = "node long, block long, near array<long>, scores array<double>"
+#: Candidates that one task compares with a block at a time, and scores that it holds.
+_CANDIDATES = 100_000
+_CELLS = 4_000_000
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -35,19 +38,23 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 def _best(searchers: pa.Table, nodes: np.ndarray, vectors: np.ndarray, width: int) -> pa.Table:
     """The `width` nodes with the largest inner product for each searcher, best first, without itself."""
     own, queries = searchers.column("node").to_numpy(), _matrix(searchers.column("vector"))
-    near, scores = [], []
-    for a in range(0, len(own), 256):
-        found = queries[a:a + 256] @ vectors.T
-        found[own[a:a + 256, None] == nodes] = -np.inf
-        top = np.argpartition(-found, min(width, len(nodes)) - 1, axis=1)[:, :width]
-        values = np.take_along_axis(found, top, axis=1)
-        order = np.lexsort((nodes[top], -values))
+    near, scores, rows = [], [], max(1, _CELLS // len(nodes))
+    order = np.argsort(nodes)
+    same = order[np.minimum(np.searchsorted(nodes, own, sorter=order), len(nodes) - 1)]
+    coarse, margin = vectors.astype(np.float32).T.copy(), min(2 * width, len(nodes))
+    for a in range(0, len(own), rows):
+        # single precision finds twice as many as wanted, double precision ranks them
+        found = queries[a:a + rows].astype(np.float32) @ coarse
+        top = np.argpartition(found, len(nodes) - margin, axis=1)[:, len(nodes) - margin:]
+        values = np.einsum("qd,qnd->qn", queries[a:a + rows], vectors[top])
+        values[top == np.where(nodes[same[a:a + rows]] == own[a:a + rows], same[a:a + rows], -1)[:, None]] = -np.inf
+        order = np.lexsort((nodes[top], -values))[:, :width]
         top, values = np.take_along_axis(top, order, axis=1), np.take_along_axis(values, order, axis=1)
         for ids, value in zip(nodes[top], values):
             near.append(ids[value > -np.inf])
             scores.append(value[value > -np.inf])
-    return pa.table({"node": own, "block": searchers.column("block"), "vector": searchers.column("vector"),
-                     "near": pa.array(near, pa.list_(pa.int64())), "scores": pa.array(scores, pa.list_(pa.float64()))})
+    return pa.table({"node": own, "block": searchers.column("block"), "near": pa.array(near, pa.list_(pa.int64())),
+                     "scores": pa.array(scores, pa.list_(pa.float64()))})
 
 
 def _blocks(nodes: DataFrame, size: int, seed: int) -> DataFrame:
@@ -64,8 +71,9 @@ def _blocks(nodes: DataFrame, size: int, seed: int) -> DataFrame:
                                              ["node", "vector", "code"])
 
     planes: dict[int, np.ndarray] = {}
+    vector_type = nodes.schema["vector"].dataType.simpleString()
     coded = materialise(nodes.select("node", "vector").mapInArrow(
-        signs, "node long, vector array<double>, code long").withColumn("length", F.size("vector")), "codes")
+        signs, f"node long, vector {vector_type}, code long").withColumn("length", F.size("vector")), "codes")
     parts = max(1, coded.count() // (8 * size))
     order = ["length", "code", "node"]
 
@@ -83,41 +91,82 @@ def _blocks(nodes: DataFrame, size: int, seed: int) -> DataFrame:
 
     ordered = coded.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     return materialise(ordered.select("node", "vector", "length", F.spark_partition_id().alias("part"))
-                       .mapInArrow(cut, "node long, vector array<double>, block long"), "blocks")
+                       .mapInArrow(cut, f"node long, vector {vector_type}, block long"), "blocks")
 
 
-def _step(lists: DataFrame, graph: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
-    """Better lists: each block looks at its neighbours and at theirs."""
-    via = lists.select(F.col("block").alias("asking"), F.explode("near").alias("node")).distinct()
-    beyond = via.join(graph.select("node", "near"), "node").select("asking", F.explode("near").alias("node"))
-    wanted = via.select("asking", "node").union(beyond).distinct().join(vectors.select("node", "vector"), "node")
+def _merged(lists: DataFrame, width: int) -> DataFrame:
+    """One list for each node from several, best first."""
+    hits = F.transform(F.arrays_zip("scores", "near"), lambda h: F.struct((-h["scores"]).alias("minus"), h["near"].alias("near")))
+    best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(hits)))), 1, width)
+    return (lists.groupBy("node").agg(F.min("block").alias("block"), best.alias("best"))
+            .select("node", "block", F.col("best.near").alias("near"),
+                    F.transform("best.minus", lambda m: -m).alias("scores")))
+
+
+def _within(blocks: DataFrame, width: int) -> DataFrame:
+    def compare(block: pa.Table) -> pa.Table:
+        return _best(block, block.column("node").to_numpy(), _matrix(block.column("vector")), width)
 
-    def improve(searchers: pa.Table, found: pa.Table) -> pa.Table:
-        if not len(found):
-            return searchers.select(["node", "block", "vector", "near", "scores"])
-        return _best(searchers, found.column("node").to_numpy(), _matrix(found.column("vector")), width)
+    return blocks.groupBy("block").applyInArrow(compare, _LISTS)
 
-    return materialise(lists.groupBy("block").cogroup(wanted.groupBy("asking")).applyInArrow(improve, _LISTS), "lists")
 
+def _step(lists: DataFrame, graph: DataFrame, vectors: DataFrame, width: int, fan: int) -> DataFrame:
+    """Better lists: each block looks at the first `fan` neighbours of its lists' first nodes, and at all it had.
 
-def neighbour_graph(nodes: DataFrame, width: int = 24, block_size: int = 1000, rounds: int = 2,
+    A block with many candidates meets them in parts, in several tasks.
+    """
+    via = lists.select(F.col("block").alias("asking"), F.explode("near").alias("node")).distinct()
+    first = lists.select(F.col("block").alias("asking"), F.explode(F.slice("near", 1, fan)).alias("node")).distinct()
+    beyond = (first.join(graph.select("node", "near"), "node")
+              .select("asking", F.explode(F.slice("near", 1, fan)).alias("node")))
+    wanted = materialise(via.select("asking", "node").union(beyond).distinct(), "candidates")
+    parts = wanted.groupBy("asking").agg(F.ceil(F.count("*") / _CANDIDATES).cast("int").alias("parts"))
+    found = (wanted.join(parts, "asking").join(vectors.select("node", "vector"), "node")
+             .select("asking", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"),
+                     F.col("node").alias("other"), F.col("vector").alias("place")))
+    searchers = (lists.select("node", "block").join(vectors.select("node", "vector"), "node")
+                 .join(parts.withColumnRenamed("asking", "block"), "block")
+                 .select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("piece"), "node", "vector"))
+
+    def improve(asking: pa.Table, others: pa.Table) -> pa.Table:
+        if not len(asking) or not len(others):
+            return pa.table({"node": pa.array([], pa.int64()), "block": pa.array([], pa.int64()),
+                             "near": pa.array([], pa.list_(pa.int64())), "scores": pa.array([], pa.list_(pa.float64()))})
+        return _best(asking, others.column("other").to_numpy(), _matrix(others.column("place")), width)
+
+    better = (searchers.groupBy("block", "piece").cogroup(found.groupBy("asking", "part"))
+              .applyInArrow(improve, _LISTS))
+    return materialise(_merged(better, width), "lists")
+
+
+def neighbour_graph(nodes: DataFrame, width: int = 32, block_size: int = 4000, rounds: int = 1, fan: int = 8,
                     seed: int = 7) -> DataFrame:
-    """node, block, vector, near (its `width` best nodes found, best first) and scores, for nodes (node, vector)."""
-    def within(block: pa.Table) -> pa.Table:
-        return _best(block, block.column("node").to_numpy(), _matrix(block.column("vector")), width)
+    """node, block, near (its `width` best nodes found, best first) and scores, for nodes (node, vector).
 
+    Two orders of the vectors link the blocks of the first graph to each other.
+    """
     blocks = _blocks(nodes, block_size, seed)
-    graph = materialise(blocks.groupBy("block").applyInArrow(within, _LISTS), "lists")
+    lists = _within(blocks, width // 2)
+    if blocks.select("block").distinct().count() > 1:
+        others = _within(_blocks(nodes, block_size, seed + 1), width // 2).drop("block")
+        lists = _merged(lists.unionByName(others, allowMissingColumns=True), width)
+    else:
+        lists = _within(blocks, width)
+    graph = materialise(lists, "lists")
     for _ in range(rounds):
-        graph = _step(graph, graph, blocks, width)
+        graph = _step(graph, graph, nodes, width, fan)
     return graph
 
 
-def greedy_search(queries: DataFrame, graph: DataFrame, width: int = 32) -> DataFrame:
+def greedy_search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int = 160,
+                  block_size: int = 4000) -> DataFrame:
     """node, near and scores of the queried nodes (node), each list followed through the graph until it is stable."""
-    lists, seen = materialise(graph.join(queries.select("node").distinct(), "node", "left_semi"), "queries"), None
+    asked = nodes.join(queries.select("node").distinct(), "node", "left_semi")
+    lists = materialise(_blocks(asked, block_size, 0).select("node", "block")
+                        .join(graph.select("node", "near", "scores"), "node"), "queries")
+    seen = None
     while True:
-        lists = _step(lists, graph, graph, width)
+        lists = _step(lists, graph, nodes, width, width)
         total = lists.agg(F.sum(F.aggregate("scores", F.lit(0.0), lambda a, b: a + b)), F.sum(F.size("near"))).first()
         if seen and total[1] == seen[1] and abs((total[0] or 0) - (seen[0] or 0)) <= 1e-9 * abs(seen[0] or 0):
             return lists.select("node", "near", "scores")
@@ -133,7 +182,7 @@ def nearest(rows: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id",
     usable = (F.exists(vector_col, lambda x: x != 0)
               & F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
     rows = (rows.where(F.col(id_col).isNotNull() & usable)
-            .select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"),
+            .select(F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"),
                     F.expr(is_query).alias("asks")).distinct())
     copies = Window.partitionBy("vector").orderBy("vec_id")
     firsts = (rows.select("vec_id", "vector").withColumn("nth", F.row_number().over(copies)).where(F.col("nth") <= k + 1)
@@ -141,8 +190,8 @@ def nearest(rows: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id",
     nodes = materialise(firsts.withColumn("node", F.monotonically_increasing_id()), "nodes")
     asking = materialise(rows.where("asks").select("vec_id", "vector").join(nodes.select("vector", "node"), "vector")
                          .select(F.col("vec_id").alias("query_id"), "node"), "asking")
-    found = greedy_search(asking, neighbour_graph(nodes), max(32, k + 1))
-    own = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
+    found = greedy_search(asking, neighbour_graph(nodes), nodes, max(160, k + 1))
+    own = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     ids = nodes.select(F.col("node").alias("other"), "ids")
     answers = (found.select("node", F.explode(F.arrays_zip("near", "scores")).alias("hit"))
                .select("node", F.col("hit.near").alias("other"), F.col("hit.scores").alias("score"))
