@@ -193,7 +193,7 @@ def nearest(rows: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id",
     found = greedy_search(asking, neighbour_graph(nodes), nodes, max(160, k + 1))
     own = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     ids = nodes.select(F.col("node").alias("other"), "ids")
-    answers = (found.select("node", F.explode(F.arrays_zip("near", "scores")).alias("hit"))
+    answers = (found.select("node", F.explode(F.slice(F.arrays_zip("near", "scores"), 1, k + 1)).alias("hit"))
                .select("node", F.col("hit.near").alias("other"), F.col("hit.scores").alias("score"))
                .union(nodes.join(asking.select("node").distinct(), "node", "left_semi")
                       .select("node", F.col("node").alias("other"), own.alias("score")))
