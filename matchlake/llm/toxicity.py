@@ -1,7 +1,6 @@
 """Toxicity of documents by two Kneser-Ney language models, one for each class.
 
-A word is known by its leading bytes, which unites its endings.  Its probability
-has its class as context.  Each count of documents is lowered by a discount, and the mass that this frees goes to a backoff distribution that both
+A word's probability has its class as context.  Each count of documents is lowered by a discount, and the mass that this frees goes to a backoff distribution that both
 classes share: in how many distinct documents, of either class, a word occurs.  Both classes give
 the backoff the same weight, so a word that neither knows favours none.
 
@@ -37,14 +36,13 @@ _SLOT_BITS = 22
 _SLOTS = (1 << _SLOT_BITS) - 1
 _BATCH_BYTES = 1 << 20
 _DISCOUNT = 2.0
-_LEADING_BYTES = 7
 # ASCII letters and digits and all bytes of other characters; the rest separates words
 _LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def _word_slots(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     """The slot of every word, and each text's first word (one more at the end)."""
-    words, firsts = word_hashes([(t or b"").lower().translate(_LETTERS) for t in texts], _LEADING_BYTES)
+    words, firsts = word_hashes([(t or b"").lower().translate(_LETTERS) for t in texts])
     return (words >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), firsts
 
 

@@ -20,12 +20,12 @@ def prose(rng, n=80):
     return [f"w{rng.randint(1, 400)}" for _ in range(n)]
 
 
-def labelled(spark, spoil):
-    """Documents of which every third is spoilt, and their marks."""
+def labelled(spark, spoil, common=""):
+    """Documents of which every third is spoilt, and their marks; all end with `common`."""
     rng, rows = random.Random(4), []
     for i in range(600):
         words = prose(rng)
-        rows.append((i, " ".join(spoil(rng, words) if i % 3 == 0 else words)))
+        rows.append((i, " ".join(spoil(rng, words) if i % 3 == 0 else words) + common))
     docs = spark.createDataFrame(rows + ODD, "doc_id long, text string").repartition(3)
     marks = spark.createDataFrame([(i, int(i % 3 == 0), int(i % 3 != 0)) for i in range(400)],
                                   "doc_id long, spoilt int, good int")
@@ -49,6 +49,15 @@ def test_toxic_words_are_found_in_unseen_documents(spark):
     assert scored.count() == 600 + len(ODD)
 
 
+def test_toxic_words_may_begin_like_ordinary_ones(spark):
+    def spoil(rng, words):
+        return [*words, "ordinarybadword"]
+    docs, marks = labelled(spark, spoil, " ordinaryword")
+    model = fit_toxicity(labelled_texts(docs, marks, "spoilt"))
+    scored = docs.select("doc_id", model.score(F.col("text")).alias("score")).withColumn("flag", F.col("score") >= 0.7)
+    assert accuracy(scored) > 0.97
+
+
 def test_compression_tells_junk_from_prose(spark):
     docs, marks = labelled(spark, lambda rng, words: [w + rng.choice(["&&&", "***"]) for w in words])
     model = fit_compression(labelled_texts(docs, marks, "good", 300))
