@@ -25,7 +25,7 @@ from matchlake.llm.toxicity import fit_toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with a toxicity score under 0.7."""
     model = fit_toxicity(labelled_texts(docs, read(spark, data_dir, "labels"), "toxic"))
-    return docs.where(model.score(F.col("text")) < 0.7)
+    return model.score(docs).where("score < 0.7").select(docs.columns)
 
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

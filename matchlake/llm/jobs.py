@@ -111,6 +111,5 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document; a third of the labels is held out."""
     docs = read(spark, data_dir, "documents")
     known = labelled_texts(docs.where(fold("doc_id", 3) != 1), read(spark, data_dir, "labels"), "toxic")
-    return (docs.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"),
-                        fit_toxicity(known).score(F.col("text")).alias("score"))
+    return (fit_toxicity(known).score(docs).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score")
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))

@@ -1,20 +1,22 @@
-"""Toxicity of documents by two Kneser-Ney language models, one for each class.
+"""Toxicity of documents by the words that stand in toxic documents rather than in ordinary ones.
 
-A word's probability has its class as context.  Each count of documents is lowered by a discount, and the mass that this frees goes to a backoff distribution that both
-classes share: in how many distinct documents, of either class, a word occurs.  Both classes give
-the backoff the same weight, so a word that neither knows favours none.
+The evidence of a word is the logarithm of how much likelier toxic documents hold
+it than ordinary ones.  Both shares are shrunk as if `_PRIOR` more documents in
+the usual mix had held the word, so a word seen once tells a little and a word
+seen often tells much.  Words with more evidence for ordinary text tell nothing.
 
-A text is as toxic as its worst passage: over every run of `window` words, the
-log-likelihoods under both models, divided by the number of words, are compared.
-The greatest difference is calibrated on labelled documents whose words were not
+A text is as toxic as its worst word.  Long texts hold more words that look bad
+by chance, so a logistic regression on the worst evidence and the length of the
+text gives the score.  It is fitted to labelled documents whose words were not
 counted.
 
-Counts come from all labelled documents and are kept in 2**22 slots of word
-hashes, so the model that goes to every task has a fixed size of 16 MB.
+Counts are exact and kept in a table by 64-bit hash.  Words in more than a fixed
+share of the counted documents go to every task; their number does not grow with
+the input.  The others are joined.  A bit map of fixed size keeps most words
+without evidence out of that join.
 
-Defined results for odd input: NULL and empty texts have a difference of 0 and
-get its calibrated score; repeated rows are scored alike; without labels every
-score is 0.5.
+Defined results for odd input: NULL and empty texts have no evidence and get the
+score of that; repeated rows are scored alike; without labels every score is 0.5.
 """
 
 from __future__ import annotations
@@ -24,108 +26,172 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from matchlake.llm.labelled import fit_logistic
 from matchlake.llm.rolling import slices, word_hashes
 from matchlake.llm.storage import materialise
 
-_SLOT_BITS = 22
-_SLOTS = (1 << _SLOT_BITS) - 1
-_BATCH_BYTES = 1 << 20
-_DISCOUNT = 2.0
+_BATCH_BYTES = 1 << 21
+_PRIOR = 8.0
+_MAP_BITS = 20  # the bit map has 2**20 numbers of 64 bits
 # ASCII letters and digits and all bytes of other characters; the rest separates words
 _LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
-def _word_slots(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
-    """The slot of every word, and each text's first word (one more at the end)."""
-    words, firsts = word_hashes([(t or b"").lower().translate(_LETTERS) for t in texts])
-    return (words >> np.uint64(64 - _SLOT_BITS)).astype(np.int64), firsts
+def _units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of every word, the text that holds it, and each text's number of words."""
+    words, firsts = word_hashes([t.lower().translate(_LETTERS) for t in texts])
+    lengths = np.diff(firsts)
+    return words, np.repeat(np.arange(len(texts)), lengths), lengths
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per class and slot: in how many texts of the batch it occurs."""
-    for batch in batches:
-        texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        labels = batch.column("label").to_numpy().astype(np.int64)
-        for a, b in slices(texts, _BATCH_BYTES):
-            slots, firsts = _word_slots(texts[a:b])
-            text = np.repeat(np.arange(b - a), np.diff(firsts))
-            once = np.unique(text << _SLOT_BITS | slots)
-            keys, counts = np.unique(labels[a:b][once >> _SLOT_BITS] << _SLOT_BITS | once & _SLOTS, return_counts=True)
-            yield pa.RecordBatch.from_arrays([
-                pa.array((keys & _SLOTS).astype(np.int32)), pa.array((keys >> _SLOT_BITS).astype(np.int32)),
-                pa.array(counts.astype(np.int64))], ["slot", "label", "n"])
-
-
-def _log_ratios(counted: DataFrame) -> np.ndarray:
-    """log P(word | toxic) - log P(word | ordinary) by slot."""
-    found = (counted.mapInArrow(_count_words, "slot int, label int, n long")
-             .groupBy("slot").agg(F.sum(F.col("n") * F.col("label")).cast("float").alias("toxic"),
-                                  F.sum(F.col("n") * (1 - F.col("label"))).cast("float").alias("ordinary")).toArrow())
-    ratios = np.zeros(1 << _SLOT_BITS, dtype=np.float32)
-    counts = [found.column(c).to_numpy().astype(np.float64) for c in ("toxic", "ordinary")]
-    left = [np.maximum(n - _DISCOUNT, 0) for n in counts]
-    if not (left[0].any() and left[1].any()):
-        return ratios
-    both = counts[0] + counts[1]
-    weight = 1 - (left[0].sum() + left[1].sum()) / both.sum()
-    toxic, ordinary = ((1 - weight) * n / n.sum() + weight * both / both.sum() for n in left)
-    ratios[found.column("slot").to_numpy()] = np.log(toxic / ordinary)
-    return ratios
-
-
-def _worst_passages(texts: list[bytes], ratios: np.ndarray, window: int) -> np.ndarray:
-    """Each text's greatest mean log ratio over `window` words; a shorter text is filled with neutral ones."""
-    slots, firsts = _word_slots(texts)
-    total = np.r_[0, np.cumsum(ratios[slots], dtype=np.float64)]
-    start = np.arange(len(slots))
-    end = np.minimum(start + window, np.repeat(firsts[1:], np.diff(firsts)))
-    worst, some = np.zeros(len(texts)), np.diff(firsts) > 0
-    if len(slots):
-        worst[some] = np.maximum.reduceat((total[end] - total[start]) / window, firsts[:-1][some])
-    return worst
+def _distinct(units: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every unit once for each text that holds it, in the order of the texts."""
+    order = np.lexsort((units, owners))
+    units, owners = units[order], owners[order]
+    new = np.ones(len(units), dtype=bool)
+    new[1:] = (units[1:] != units[:-1]) | (owners[1:] != owners[:-1])
+    return units[new], owners[new]
+
+
+def _mapped(bits: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """Whether the bit map may hold each unit; it never misses one."""
+    return (bits[units >> np.uint64(64 - _MAP_BITS)] >> (units & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _bit_map(units: DataFrame) -> np.ndarray:
+    """A bit map of the units, put together by Spark."""
+    found = (units.groupBy(F.shiftrightunsigned("unit", 64 - _MAP_BITS).alias("place"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(unit & 63)))").alias("bits")).toArrow())
+    bits = np.zeros(1 << _MAP_BITS, dtype=np.uint64)
+    bits[found.column("place").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+    return bits
+
+
+def _holders(texts: DataFrame, name: str, wanted: np.ndarray | None = None) -> DataFrame:
+    """In how many texts each unit occurs; with `wanted`, only units that this bit map may hold."""
+    shared = None if wanted is None else texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
+            for a, b in slices(column, _BATCH_BYTES):
+                units, owners, _ = _units(column[a:b])
+                if shared is not None:
+                    keep = _mapped(shared.value, units)
+                    units, owners = units[keep], owners[keep]
+                found, counts = np.unique(_distinct(units, owners)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["unit", "n"])
+
+    return texts.select("text").mapInArrow(count, "unit long, n long").groupBy("unit").agg(F.sum("n").alias(name))
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Log ratios by word slot, words to a passage, and the calibration."""
+class Evidence:
+    """Units that tell of toxicity: the frequent ones as arrays, the rest as a table with its bit map."""
+
+    units: np.ndarray
+    values: np.ndarray
+    rare: DataFrame
+    bits: np.ndarray
+
+    def worst(self, docs: DataFrame) -> DataFrame:
+        """The greatest evidence and the number of words of each distinct text, by the text's hash."""
+        found = docs.select(_key(), _look_up(self)(F.col("text")).alias("found"))
+        found = materialise(found.select("text_key", "found.*"), "evidence")
+        joined = (found.select("text_key", "words", F.explode("others").alias("unit")).join(self.rare, "unit")
+                  .select("text_key", "words", "evidence"))
+        return (found.select("text_key", "words", F.col("worst").alias("evidence")).unionByName(joined)
+                .groupBy("text_key").agg(F.max("words").alias("words"), F.max("evidence").alias("worst")))
 
-    ratios: np.ndarray
-    window: int
-    weights: np.ndarray
 
-    def score(self, text: Column) -> Column:
-        """Score of each text, 0 to 1; higher: more likely toxic."""
-        slope, constant = map(float, self.weights)
-        return 1 / (1 + F.exp(-(worst_passage(self.ratios, self.window)(text) * slope + constant)))
+def _key() -> Column:
+    return F.xxhash64("text").alias("text_key")
 
 
-def worst_passage(ratios: np.ndarray, window: int) -> Callable[[Column], Column]:
-    """The greatest difference of each text, as a column function that shares the ratios with all tasks."""
-    shared = SparkSession.active().sparkContext.broadcast(ratios)
+def _look_up(evidence: Evidence) -> Callable[[Column], Column]:
+    """Per text: its words, the worst frequent unit, and the units to be joined."""
+    shared = evidence.rare.sparkSession.sparkContext.broadcast((evidence.units, evidence.values, evidence.bits))
 
-    @F.arrow_udf(DoubleType())
-    def worst(column: pa.Array) -> pa.Array:
+    @F.arrow_udf("struct<words: long, worst: double, others: array<long>>")
+    def look_up(column: pa.Array) -> pa.Array:
+        known, values, bits = shared.value
         texts = [t or b"" for t in column.cast(pa.binary()).to_pylist()]
-        found = [_worst_passages(texts[a:b], shared.value, window) for a, b in slices(texts, _BATCH_BYTES)]
-        return pa.array(np.concatenate([*found, np.zeros(0)]))
+        words, worst = [np.zeros(0, np.int64)], [np.zeros(0)]
+        others, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
+        for a, b in slices(texts, _BATCH_BYTES):
+            units, owners, lengths = _units(texts[a:b])
+            at = np.searchsorted(known, units)
+            hit = known[at] == units
+            most = np.zeros(b - a)
+            np.maximum.at(most, owners[hit], values[at[hit]])
+            rest = ~hit & _mapped(bits, units)
+            rest_units, rest_owners = _distinct(units[rest], owners[rest])
+            words.append(lengths)
+            worst.append(most)
+            others.append(rest_units.view(np.int64))
+            sizes.append(np.bincount(rest_owners, minlength=b - a))
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)),
+                                         pa.array(np.concatenate(others)))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(words)), pa.array(np.concatenate(worst)), lists],
+                                          ["words", "worst", "others"])
+
+    return look_up
+
+
+def weigh(counted: DataFrame, frequent: float) -> Evidence:
+    """The evidence of all units of the labelled texts; units in a share of `frequent` of them go to every task."""
+    sizes = dict(counted.groupBy("label").count().collect())
+    toxic_texts, ordinary_texts = sizes.get(1, 0), sizes.get(0, 0)
+    total = toxic_texts + ordinary_texts
+    # a unit that no toxic text holds has no evidence, so only the others are counted in ordinary texts
+    toxic = materialise(_holders(counted.where("label = 1"), "toxic"), "toxic-units")
+    ordinary = _holders(counted.where("label = 0"), "ordinary", _bit_map(toxic))
+    odds = [F.col(c) * (total / max(n, 1)) + _PRIOR for c, n in (("toxic", toxic_texts), ("ordinary", ordinary_texts))]
+    units = materialise(
+        toxic.withColumn("ordinary", F.lit(0).cast("long"))
+        .unionByName(ordinary.withColumn("toxic", F.lit(0).cast("long")))
+        .groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
+        .select("unit", F.log(odds[0] / odds[1]).alias("evidence"),
+                (F.col("toxic") + F.col("ordinary") >= frequent * total).alias("frequent"))
+        .where(F.col("evidence") > 0 if toxic_texts and ordinary_texts else F.lit(False)), "units")
+    known = units.where("frequent").select("unit", "evidence").toArrow()
+    hashes = known.column("unit").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    rare = units.where("NOT frequent").select("unit", "evidence")
+    # the last entry stands behind all hashes and tells nothing
+    return Evidence(np.r_[hashes[order], np.uint64(2**64 - 1)], np.r_[known.column("evidence").to_numpy()[order], 0.0],
+                    rare, _bit_map(rare))
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The evidence of words, and the calibration."""
+
+    evidence: Evidence
+    weights: np.ndarray
 
-    return worst
+    def score(self, docs: DataFrame) -> DataFrame:
+        """The documents with their `score`, 0 to 1; higher: more likely toxic."""
+        worst, length, constant = map(float, self.weights)
+        z = F.col("worst") * worst + F.log1p("words") * length + constant
+        scores = self.evidence.worst(docs).select("text_key", (1 / (1 + F.exp(-z))).alias("score"))
+        return docs.withColumn("text_key", _key()).join(scores, "text_key").drop("text_key")
 
 
-def fit_toxicity(labelled: DataFrame, window: int = 2, calibration_rows: int = 20_000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, frequent: float = 1 / 5000, calibration_rows: int = 20_000) -> ToxicityModel:
     """A model from doc_id, text and label (1: toxic).
 
     One document in five is kept out of the counts; of these, up to
     `calibration_rows` calibrate the score.
     """
     labelled = materialise(labelled.select("text", "label", (F.xxhash64("doc_id") % 5 == 0).alias("apart")), "labelled")
-    ratios = _log_ratios(labelled.where("NOT apart"))
-    rows = (labelled.where("apart").limit(calibration_rows)
-            .select("label", worst_passage(ratios, window)(F.col("text")).alias("worst")).toArrow())
-    worst, labels = rows.column("worst").to_numpy(), rows.column("label").to_numpy()
-    return ToxicityModel(ratios, window, fit_logistic(worst[:, None], labels))
+    evidence = weigh(labelled.where("NOT apart"), frequent)
+    apart = labelled.where("apart")
+    rows = (apart.select(_key(), "label").join(evidence.worst(apart), "text_key")
+            .select("worst", F.log1p("words").alias("length"), "label")
+            .limit(calibration_rows).toArrow())
+    features = np.c_[rows.column("worst").to_numpy(), rows.column("length").to_numpy()]
+    return ToxicityModel(evidence, fit_logistic(features, rows.column("label").to_numpy()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from matchlake.llm.compression_quality import fit_compression
 from matchlake.llm.labelled import labelled_texts
 from matchlake.llm.quality_rules import judged, learn_rules
-from matchlake.llm.toxicity import fit_toxicity
+from matchlake.llm.toxicity import fit_toxicity, weigh
 
 ODD = [(9001, None), (9002, ""), (9003, " \n\t"), (9003, " \n\t"), (None, "w1 w2"), (9004, "w3 " * 30_000)]
 
@@ -43,7 +44,7 @@ def test_toxic_words_are_found_in_unseen_documents(spark):
         return words
     docs, marks = labelled(spark, spoil)
     model = fit_toxicity(labelled_texts(docs, marks, "spoilt"))
-    scored = docs.select("doc_id", model.score(F.col("text")).alias("score")).withColumn("flag", F.col("score") >= 0.7)
+    scored = model.score(docs).withColumn("flag", F.col("score") >= 0.7)
     assert accuracy(scored) > 0.97
     assert scored.where("score IS NULL OR score < 0 OR score > 1").count() == 0
     assert scored.count() == 600 + len(ODD)
@@ -54,10 +55,24 @@ def test_toxic_words_may_begin_like_ordinary_ones(spark):
         return [*words, "ordinarybadword"]
     docs, marks = labelled(spark, spoil, " ordinaryword")
     model = fit_toxicity(labelled_texts(docs, marks, "spoilt"))
-    scored = docs.select("doc_id", model.score(F.col("text")).alias("score")).withColumn("flag", F.col("score") >= 0.7)
+    scored = model.score(docs).withColumn("flag", F.col("score") >= 0.7)
     assert accuracy(scored) > 0.97
 
 
+def test_counts_of_words_are_exact_and_rare_words_are_joined(spark):
+    rows = [(i, f"common only{i} " + " ".join(f"n{i}x{j}" for j in range(3000)) + " vile" * (i % 2), i % 2)
+            for i in range(200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, label int").repartition(3)
+    asked = spark.createDataFrame([(1, "vile"), (2, "common"), (3, "only1"), (4, "only2"), (5, "unseen")],
+                                  "doc_id long, text string")
+    found = []
+    for frequent in (0.0, 0.1, 2.0):
+        worst = weigh(texts, frequent).worst(asked.select("text"))
+        found.append({r.text: r.worst for r in asked.join(worst, F.xxhash64("text") == F.col("text_key")).collect()})
+    want = {"vile": math.log((2 * 100 + 8) / 8), "common": 0, "only1": math.log((2 + 8) / 8), "only2": 0, "unseen": 0}
+    assert found == [pytest.approx(want)] * 3
+
+
 def test_compression_tells_junk_from_prose(spark):
     docs, marks = labelled(spark, lambda rng, words: [w + rng.choice(["&&&", "***"]) for w in words])
     model = fit_compression(labelled_texts(docs, marks, "good", 300))
@@ -99,9 +114,9 @@ def test_counts_equal_brute_force(spark):
         assert r.kept is not r.base_failed and r.base_failed == (want[0] < 20 or 100 * want[4] > 30 * want[0])
 
 
-@pytest.mark.parametrize("fit", [fit_toxicity, fit_compression])
-def test_without_labels_every_score_is_one_half(spark, fit):
+def test_without_labels_every_score_is_one_half(spark):
     none = spark.createDataFrame([], "doc_id long, text string, label int")
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
-    assert [r.s for r in docs.select(fit(none).score(F.col("text")).alias("s")).collect()] == [0.5, 0.5]
+    assert [r.s for r in docs.select(fit_compression(none).score(F.col("text")).alias("s")).collect()] == [0.5, 0.5]
+    assert [r.score for r in fit_toxicity(none).score(docs).collect()] == [0.5, 0.5]
     assert learn_rules(none) == []
