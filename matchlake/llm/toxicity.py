@@ -1,22 +1,26 @@
-"""Toxicity of documents by the words that stand in toxic documents rather than in ordinary ones.
-
-The evidence of a word is the logarithm of how much likelier toxic documents hold
-it than ordinary ones.  Both shares are shrunk as if `_PRIOR` more documents in
-the usual mix had held the word, so a word seen once tells a little and a word
-seen often tells much.  Words with more evidence for ordinary text tell nothing.
-
-A text is as toxic as its worst word.  Long texts hold more words that look bad
-by chance, so a logistic regression on the worst evidence and the length of the
-text gives the score.  It is fitted to labelled documents whose words were not
+"""Toxicity of documents by the words and word pairs that stand in toxic documents rather than in ordinary ones.
+
+Words and pairs of neighbouring words are units.  The evidence of a unit is the
+logarithm of how much likelier toxic documents hold it than ordinary ones.  Both
+shares are shrunk as if `_PRIOR` more documents in the usual mix had held the
+unit, so a unit seen once tells a little and a unit seen often tells much.
+Units with more evidence for ordinary text tell nothing.
+
+A text is as toxic as its worst unit: a few insults make a long text toxic, and
+the mean over all its words would hide them.  A pair that is too rare to tell
+leaves the verdict to its words.  Long texts hold more units that look bad by
+chance, so a logistic regression on the worst evidence and the length of the
+text gives the score.  It is fitted to labelled documents whose units were not
 counted.
 
-Counts are exact and kept in a table by 64-bit hash.  Words in more than a fixed
+Counts are exact and kept in a table by 64-bit hash.  Units in more than a fixed
 share of the counted documents go to every task; their number does not grow with
-the input.  The others are joined.  A bit map of fixed size keeps most words
+the input.  The others are joined.  A bit map of fixed size keeps most units
 without evidence out of that join.
 
 Defined results for odd input: NULL and empty texts have no evidence and get the
-score of that; repeated rows are scored alike; without labels every score is 0.5.
+score of that; repeated rows are scored alike; without labels every score is
+0.5.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchlake.llm.labelled import fit_logistic
-from matchlake.llm.rolling import slices, word_hashes
+from matchlake.llm.rolling import gram_hashes, slices, word_hashes
 from matchlake.llm.storage import materialise
 
 _BATCH_BYTES = 1 << 21
@@ -41,10 +45,12 @@ _LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
 
 def _units(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash of every word, the text that holds it, and each text's number of words."""
+    """The hash of every word and pair of words, the text that holds it, and each text's number of words."""
     words, firsts = word_hashes([t.lower().translate(_LETTERS) for t in texts])
     lengths = np.diff(firsts)
-    return words, np.repeat(np.arange(len(texts)), lengths), lengths
+    owners = np.repeat(np.arange(len(texts)), lengths)
+    within = owners[1:] == owners[:-1]
+    return np.r_[words, gram_hashes(words, 2)[within]], np.r_[owners, owners[1:][within]], lengths
 
 
 def _distinct(units: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,7 +174,7 @@ def weigh(counted: DataFrame, frequent: float) -> Evidence:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The evidence of words, and the calibration."""
+    """The evidence of words and word pairs, and the calibration."""
 
     evidence: Evidence
     weights: np.ndarray

@@ -59,6 +59,14 @@ def test_toxic_words_may_begin_like_ordinary_ones(spark):
     assert accuracy(scored) > 0.97
 
 
+def test_ordinary_words_may_be_toxic_together(spark):
+    def spoil(rng, words):
+        return [*words[:40], "pond", "life", *words[42:]]
+    docs, marks = labelled(spark, spoil, " pond x life")
+    model = fit_toxicity(labelled_texts(docs, marks, "spoilt"))
+    assert accuracy(model.score(docs).withColumn("flag", F.col("score") >= 0.7)) > 0.97
+
+
 def test_counts_of_words_are_exact_and_rare_words_are_joined(spark):
     rows = [(i, f"common only{i} " + " ".join(f"n{i}x{j}" for j in range(3000)) + " vile" * (i % 2), i % 2)
             for i in range(200)]
