@@ -6,7 +6,8 @@ reader comments leave an empty line.  The characters outside links are summed
 over windows of neighbouring lines.  Where the sum rises from nothing and surges
 over a threshold, the text up to the point where it dives to nothing again is
 kept whole.  Where a page marks its article, only lines of the article count and any
-text is a surge, so short articles stay whole.
+text is a surge, links included, so short articles, linked titles and lists of
+references stay whole.
 
 Defined results for odd input: NULL, empty and text-free pages give an empty
 string; an element that never closes ends with the page or at the next article.
@@ -62,7 +63,7 @@ def _holds_no_article(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def _lines(html: str) -> list[tuple[str, int, bool]]:
-    """Every line: its text, its characters outside links, and whether an article holds it."""
+    """Every line: its text, its characters (outside an article, without links), and whether an article holds it."""
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked = at = articles = links = depth = 0
@@ -72,7 +73,7 @@ def _lines(html: str) -> list[tuple[str, int, bool]]:
         nonlocal linked
         text = " ".join(unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked), articles > 0))
+            lines.append((text, len(text) if articles else max(0, len(text) - linked), articles > 0))
         parts.clear()
         linked = 0
 

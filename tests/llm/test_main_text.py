@@ -27,6 +27,14 @@ def test_short_article_and_unclosed_elements():
     assert main_text("<nav><a href=x>menu<article><p>Text") == "Text"
 
 
+def test_links_of_a_marked_article_stay():
+    references = "".join(f"<li><a href=/{i}>Reference {i}</a></li>" for i in range(5))
+    page = (f"<nav><a href=/>Home</a></nav><article><h1><a href=/t>Title</a></h1><p>Text</p><ul>{references}</ul>"
+            "<p>More</p><p><a href=/s>Source</a></p></article><p><a href=/n>Next</a></p>")
+    want = " ".join(["Title Text", *(f"Reference {i}" for i in range(5)), "More Source"])
+    assert main_text(page) == want
+
+
 def test_pages_without_text_are_empty(spark):
     for page in (None, "", " ", "<p></p>", "<script>x", "<a"):
         assert main_text(page) == ""
