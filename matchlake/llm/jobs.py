@@ -14,6 +14,7 @@ from matchlake.llm.neighbours import nearest
 from matchlake.llm.packing import pack
 from matchlake.llm.pieces import decode_pieces, encode_pieces
 from matchlake.llm.quality_rules import judged, learn_rules
+from matchlake.llm.shingle_join import similar_documents
 from matchlake.llm.simhash import near_duplicates
 from matchlake.llm.substring_dedup import remove_repeats
 from matchlake.llm.toxicity import fit_toxicity
@@ -113,3 +114,8 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     known = labelled_texts(docs.where(fold("doc_id", 3) != 1), read(spark, data_dir, "labels"), "toxic")
     return (fit_toxicity(known).score(docs).select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score")
             .withColumn("predicted", (F.col("score") >= 0.7).cast("int")))
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of word shingles and group of every document; groups share 85 % of their shingles or more."""
+    return similar_documents(read(spark, data_dir, "documents"))
