@@ -16,13 +16,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: An ISO-8601 instant: date, time of day and an offset from UTC.
+_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+
+
 def kickoff_ts(text: str | Column) -> Column:
-    """Kick-off text (ISO-8601 instant) as a UTC timestamp; NULL when it does not parse.
+    """Kick-off text (ISO-8601 instant) as a UTC timestamp; NULL when it is anything else.
 
-    ``try_to_timestamp`` never fails the query under ANSI mode, unlike
-    ``to_timestamp``, so ``'TBD'`` and empty text simply become NULL.
+    The form is checked first, because Spark's parser also reads a year or a time of
+    day alone.  ``try_to_timestamp`` never fails the query, so ``'TBD'``, empty text
+    and a 31st of February become NULL.
     """
-    return F.try_to_timestamp(_col(text))
+    text = _col(text)
+    return F.when(text.rlike(_INSTANT), F.try_to_timestamp(text))
 
 
 def ingest_ts(text: str | Column) -> Column:

@@ -17,10 +17,12 @@ from matchlake.operators.league import (
     team_totals as _team_totals,
 )
 from matchlake.plans import models
+from matchlake.plans.marts import build_marts as build_all
+from matchlake.plans.marts import materialize_tables, publish_model, status_counts
 from matchlake.schemas import RAW_COLUMNS
 from matchlake.session import checkpoint_root, scratch_path, use_utc
 from matchlake.sources import catalog
-from matchlake.sources.tables import read_loaded_matches
+from matchlake.sources.tables import read_loaded_matches, table_path
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,13 +31,23 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_loaded_matches(spark, data_dir)
 
 
+def _raw_table(spark: SparkSession, data_dir: str) -> str:
+    """The stored rows under the name of a catalog table."""
+    use_utc(spark)
+    return catalog.register_table(spark, "loaded_matches", table_path(data_dir, "loaded_matches"))
+
+
+def _published(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
+    return publish_model(spark, _raw_table(spark, data_dir), model, scratch_path(spark, "warehouse"))
+
+
 def _results(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.int_match_results(models.stg_matches(_raw(spark, data_dir)))
 
 
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the raw table with its 21 columns, duplicates included."""
-    return _raw(spark, data_dir).select(*RAW_COLUMNS)
+    """Every row of the raw table, read by name, with its 21 columns, duplicates included."""
+    return catalog.table_scan(spark, _raw_table(spark, data_dir)).select(*RAW_COLUMNS)
 
 
 def staging_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +61,8 @@ def latest_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stg_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staging model."""
-    return models.stg_matches(_raw(spark, data_dir))
+    """The staging model, published as a view over the raw table."""
+    return _published(spark, data_dir, "stg_matches")
 
 
 def finished_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +85,13 @@ def home_goal_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def int_match_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The results model."""
-    return _results(spark, data_dir)
+    """The results model, rebuilt as a table."""
+    return _published(spark, data_dir, "int_match_results")
 
 
 def fct_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match fact table."""
-    return models.fct_matches(_results(spark, data_dir))
+    """The match fact table, rebuilt."""
+    return _published(spark, data_dir, "fct_matches")
 
 
 def home_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,18 +121,18 @@ def league_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_teams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranked league table, pooled over all loaded matches."""
-    return models.dim_teams(_results(spark, data_dir))
+    """The ranked league table, pooled over all loaded matches and rebuilt as a table."""
+    return _published(spark, data_dir, "dim_teams").orderBy("league_position", "team_id")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team ids occurring more than once in the league table."""
-    return quality.check_unique(dim_teams(spark, data_dir), "team_id")
+    return quality.check_unique(models.dim_teams(_results(spark, data_dir)), "team_id")
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged status values outside the accepted list, with counts."""
-    return quality.check_accepted_values(stg_matches(spark, data_dir), "status")
+    return quality.check_accepted_values(models.stg_matches(_raw(spark, data_dir)), "status")
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +197,6 @@ def table_truncate_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the table models in their namespaces: results in the default, marts in 'mart'."""
-    from matchlake.plans.marts import materialize_tables
     raw = _raw(spark, data_dir)
     lake_root = scratch_path(spark, "warehouse")
     layers = {"int_match_results": None, "fct_matches": " mart ", "dim_teams": " mart "}
@@ -200,7 +211,6 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
     the staging view, then replaces the raw table with all rows and reads the
     status counts through the unchanged view.
     """
-    from matchlake.plans.marts import status_counts
     raw = _raw(spark, data_dir)
     lake_root = scratch_path(spark, "warehouse")
     catalog.truncate_load(spark, raw.where(F.col("execution_date") < "2026-01-01"), lake_root)
@@ -211,8 +221,7 @@ def materialize_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw table and build staging (view), results, facts and teams in 'mart'."""
-    from matchlake.plans.marts import build_marts as build
     raw = _raw(spark, data_dir)
     lake_root = scratch_path(spark, "warehouse")
     catalog.truncate_load(spark, raw, lake_root)
-    return build(spark, catalog.qualified(None, "raw_matches"), lake_root)
+    return build_all(spark, catalog.qualified(None, "raw_matches"), lake_root)

@@ -106,13 +106,11 @@ def appearances(envelopes: DataFrame) -> DataFrame:
     the greatest in element field order.  Columns: competition, id, ts, day,
     ingested_at, m.
 
-    Replayed envelopes are dropped first (without moving them); the versions
-    left at one instant are then rare, so elements are hash-partitioned
-    directly, by (competition, id, UTC day of ingest): a match polled for a
-    long time is spread over its days instead of one task.  ``day`` is kept so
-    per-day windows downstream reuse that partitioning.
+    Elements are shuffled once, by (competition, id, UTC day of ingest): a match
+    polled for a long time is spread over its days instead of one task.  ``day``
+    is kept so per-day windows downstream reuse that partitioning.
     """
-    elements = (match_elements(drop_replays(envelopes))
+    elements = (match_elements(envelopes)
                 .withColumn("day", F.to_date("ts"))
                 .repartition("competition", "id", "day"))
     return (elements.groupBy("competition", "id", "day", "ts")

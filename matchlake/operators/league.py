@@ -7,9 +7,9 @@ Points come from the result code, never from the scores.
 
 The side aggregates are team-sized, so the pairing join is small; adaptive
 execution broadcasts it only when the measured size is under the broadcast
-threshold and otherwise keeps the sort-merge join.  Ranking windows are either
-global over one row per team (the classic single table) or partitioned by
-competition / snapshot.
+threshold and otherwise keeps the sort-merge join.  Ranking windows are always
+partitioned: by competition or snapshot, or by points where all teams share one
+table.
 """
 
 from __future__ import annotations
@@ -70,18 +70,29 @@ def team_totals(joined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         (scored - conceded).alias("goal_difference"))
 
 
-def rank_by(points: str, difference: str, by: Sequence[str] = ()) -> Column:
-    """Competition ranking (1, 1, 3) by points then goal difference, descending, NULLs last."""
-    window = Window.orderBy(F.col(points).desc_nulls_last(), F.col(difference).desc_nulls_last())
-    if by:
-        window = Window.partitionBy(*by).orderBy(F.col(points).desc_nulls_last(),
-                                                 F.col(difference).desc_nulls_last())
+def rank_by(points: str, difference: str, by: Sequence[str]) -> Column:
+    """Competition ranking (1, 1, 3) per ``by``: points then goal difference, descending, NULLs last."""
+    window = Window.partitionBy(*by).orderBy(F.col(points).desc_nulls_last(), F.col(difference).desc_nulls_last())
     return F.rank().over(window).cast("bigint")
 
 
 def league_rank(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Append league_position; goals scored and head-to-head never break ties."""
-    return totals.withColumn("league_position", rank_by("total_points", "goal_difference", by))
+    """Append league_position; goals scored and head-to-head never break ties.
+
+    Without ``by`` all rows form one table.  They are then ranked within each
+    number of points, and the teams with more points are counted from a table of
+    one row per number of points, which a season's length bounds.  So no task
+    ranks all teams.
+    """
+    if by:
+        return totals.withColumn("league_position", rank_by("total_points", "goal_difference", by))
+    above = Window.orderBy(F.col("total_points").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    levels = (totals.groupBy("total_points").agg(F.count(F.lit(1)).alias("teams"))
+              .select(F.col("total_points").alias("level"), F.coalesce(F.sum("teams").over(above), F.lit(0)).alias("above")))
+    within = Window.partitionBy("total_points").orderBy(F.col("goal_difference").desc_nulls_last())
+    return (totals.withColumn("within", F.rank().over(within))
+            .join(levels, F.col("total_points").eqNullSafe(F.col("level")))
+            .select(*totals.columns, (F.col("above") + F.col("within")).cast("bigint").alias("league_position")))
 
 
 def both_sides_stats(results: DataFrame, by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:

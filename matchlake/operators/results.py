@@ -146,18 +146,20 @@ def head_to_head(res: DataFrame) -> DataFrame:
 def team_form(res: DataFrame, last: int = 5) -> DataFrame:
     """Each team's last ``last`` results as letters, most recent first.
 
+    A team on both sides of a match has two letters for it, the home side's first.
+
     The per-team top-k is a ranking window with a limit, which Spark applies
     partially before the shuffle, so at most ``last`` rows per team move.
     """
     ok = res.where(F.col("kickoff").isNotNull())
     sides = ok.select("competition", "match_id", "kickoff", F.inline(F.array(
         F.struct(F.col("home_team_id").alias("team_id"),
-                 side_letter(F.col("winner"), F.lit(True)).alias("letter")),
+                 F.lit(0).alias("side"), side_letter(F.col("winner"), F.lit(True)).alias("letter")),
         F.struct(F.col("away_team_id").alias("team_id"),
-                 side_letter(F.col("winner"), F.lit(False)).alias("letter")))))
+                 F.lit(1).alias("side"), side_letter(F.col("winner"), F.lit(False)).alias("letter")))))
     sides = sides.where(F.col("team_id").isNotNull())
     w = Window.partitionBy("competition", "team_id").orderBy(F.col("kickoff").desc(),
-                                                              F.col("match_id").desc())
+                                                              F.col("match_id").desc(), "side")
     recent = sides.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= last)
     return (recent.groupBy("competition", "team_id")
             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("rn", "letter"))),
@@ -319,17 +321,17 @@ FROM pairs GROUP BY ALL"""
 
 TEAM_FORM_SQL = FEED_SQL_CTE + """,
 sides AS (
-    SELECT competition, match_id, kickoff, home_team_id AS team_id,
+    SELECT competition, match_id, kickoff, home_team_id AS team_id, 0 AS side,
            CASE winner WHEN 'HOME_TEAM' THEN 'W' WHEN 'AWAY_TEAM' THEN 'L' WHEN 'DRAW' THEN 'D' ELSE '-' END AS letter
     FROM results WHERE kickoff IS NOT NULL
     UNION ALL
-    SELECT competition, match_id, kickoff, away_team_id,
+    SELECT competition, match_id, kickoff, away_team_id, 1,
            CASE winner WHEN 'AWAY_TEAM' THEN 'W' WHEN 'HOME_TEAM' THEN 'L' WHEN 'DRAW' THEN 'D' ELSE '-' END
     FROM results WHERE kickoff IS NOT NULL
 ),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY competition, team_id
-                                 ORDER BY kickoff DESC, match_id DESC) AS rn
+                                 ORDER BY kickoff DESC, match_id DESC, side) AS rn
     FROM sides WHERE team_id IS NOT NULL
 )
 SELECT competition, team_id, string_agg(letter, '' ORDER BY rn) AS form, CAST(count(*) AS INTEGER) AS n

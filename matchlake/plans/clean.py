@@ -3,8 +3,9 @@
 Steps: drop replayed envelopes (a batch is one (competition, ingested_at)),
 gate every batch (reject it when it has no elements or a NULL match id),
 flatten and derive the accepted batches, and replace the output with Parquet
-partitioned by kick-off year and month.  Rejected batches write nothing and
-are reported with their counts.
+partitioned by kick-off year and month.  Rejected batches give no rows; each is
+stored with its counts in a table of its own.  A landed object that is not one
+complete JSON document fails the run.
 
 Run from the command line::
 
@@ -44,28 +45,28 @@ def clean_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def run_clean(spark: SparkSession, envelopes: DataFrame, output_path: str,
               require_all: bool = False, rejected_path: str | None = None) -> DataFrame:
-    """Gate, then write accepted batches; return the rejected batches with their counts.
+    """Gate, then write accepted batches; return the stored table of rejected batches.
 
-    The gate is evaluated before anything is written.  With ``require_all``
-    any rejected batch fails the run (``BatchRejected``) and nothing is written.
-    With ``rejected_path`` the rejected batches are also written there.
+    The table (competition, ingested_at, total_rows, null_match_ids) replaces the one
+    at ``rejected_path``, by default the output path with ``-rejected`` appended, and is
+    written first.  With ``require_all`` any rejected batch then fails the run
+    (``BatchRejected``) before the output is touched.
     """
     rows, gate = clean_envelopes(envelopes)
     gate = gate.persist()
+    rejected_path = rejected_path or f"{output_path.rstrip('/')}-rejected"
     rejected = gate.where(~F.col("passed")).select(*BATCH_KEYS, "total_rows", "null_match_ids")
-    first = rejected.limit(1).collect()
-    if first and require_all:
-        r = first[0]
+    rejected.write.mode("overwrite").parquet(rejected_path)
+    stored = spark.read.schema(rejected.schema).parquet(rejected_path)
+    count = stored.count()
+    if count:
+        log.warning("rejected batches (no elements or a NULL match id): %d, listed in %s", count, rejected_path)
+    if count and require_all:
         gate.unpersist()
-        raise BatchRejected(f"batch {r['competition']} {r['ingested_at']}: "
-                            f"{r['total_rows']} rows, {r['null_match_ids']} NULL match ids")
+        raise BatchRejected(f"{count} rejected batches, listed in {rejected_path}")
     write_processed(rows, output_path)
-    if rejected_path is not None:
-        rejected.write.mode("overwrite").parquet(rejected_path)
-    if first:
-        log.warning("rejected batches (no elements or a NULL match id): %d; first %s %s",
-                    rejected.count(), first[0]["competition"], first[0]["ingested_at"])
-    return rejected
+    gate.unpersist()
+    return stored
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -76,7 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--input-format", choices=["documents", "raw-zone"], default="documents")
     parser.add_argument("--require-all", action="store_true",
                         help="fail the run when any batch is rejected")
-    parser.add_argument("--rejected-path", help="where to write the rejected batches")
+    parser.add_argument("--rejected-path", help="where to store the rejected batches (default: OUTPUT_PATH-rejected)")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
     from matchlake.session import build_session

@@ -2,7 +2,7 @@
 
 Steps, in one Spark application:
 
-1. read only date D's partition of the raw zone (partition pruning);
+1. read only the competition's folder of date D in the raw zone;
 2. take the competition's latest landing of D and gate it (no elements or a
    NULL match id fails the run before anything is written);
 3. publish its processed rows for D, replacing that date only;
@@ -23,14 +23,13 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchlake.operators.quality import BatchRejected
 from matchlake.plans.clean import clean_envelopes
 from matchlake.plans.marts import MART_NAMESPACE, build_marts
 from matchlake.schemas import RAW_COLUMNS
 from matchlake.sources import catalog
-from matchlake.sources.lake import date_path, latest_landing, publish_processed, read_raw_zone
+from matchlake.sources.lake import latest_landing, publish_processed, read_published, read_raw_zone
 
 
 def daily_match_load(spark: SparkSession, raw_root: str, processed_root: str, lake_root: str,
@@ -47,10 +46,7 @@ def daily_match_load(spark: SparkSession, raw_root: str, processed_root: str, la
                            f"{r['null_match_ids']} NULL ids" for r in verdict) or "no landing"
         raise BatchRejected(f"{competition} {execution_date} rejected ({detail})")
     publish_processed(spark, rows, processed_root, [execution_date])
-    published = (spark.read.option("basePath", processed_root)
-                 .parquet(date_path(processed_root, execution_date))
-                 .withColumn("execution_date", F.col("execution_date").cast("string"))
-                 .select(*RAW_COLUMNS))
+    published = read_published(spark, processed_root, [execution_date]).select(*RAW_COLUMNS)
     catalog.truncate_load(spark, published, lake_root)
     build_marts(spark, catalog.qualified(None, "raw_matches"), lake_root, namespace)
     return spark.table(catalog.qualified(namespace, "dim_teams"))

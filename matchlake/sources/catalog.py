@@ -57,6 +57,23 @@ def truncate_load(spark: SparkSession, rows: DataFrame, lake_root: str,
     return write_table(spark, rows, table, namespace, lake_root)
 
 
+def register_table(spark: SparkSession, name: str, path: str, namespace: str | None = None) -> str:
+    """Give stored Parquet files a table name without copying them; return the qualified name.
+
+    An earlier registration under the name is replaced.  A table that holds its own
+    data is left alone and raises ``ValueError``.
+    """
+    ns = resolve_namespace(namespace)
+    ensure_namespace(spark, ns)
+    table = qualified(ns, name)
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not a registration of stored files")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet")
+    return table
+
+
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """Read a named table or view as the models do."""
     return spark.table(name)

@@ -9,13 +9,20 @@ Raw zone
 Processed zone
     Parquet partitioned by kick-off ``year`` and ``month``.  A cleaning run
     replaces its whole output (static overwrite), so a match moved to another
-    month leaves no stale copy.  Published per execution date below
-    ``execution_date=<D>/``; republishing a date replaces that date only.
+    month leaves no stale copy.
+
+Published zone
+    Processed rows per execution date.  Each publication is one write of a new
+    generation, ``data/execution_date=<D>/generation=<G>/``, for any number of
+    dates; the log in ``publications/`` then points every one of these dates to
+    it.  Readers follow the log, so a date is replaced wholly and at once, and a
+    run that died half-way shows nothing.  Files of earlier generations stay
+    until the zone's owner removes them.
 
 JSON documents
-    Landed objects are whole indented documents.  They are read as text (one
-    row per object, so objects parse in parallel) and parsed with the declared
-    envelope schema; a document that is not one complete JSON value is
+    Landed objects are whole documents, indented or not.  They are read as text
+    (one row per object, so objects parse in parallel) and parsed with the
+    declared schema; text that is not exactly one complete JSON value is
     malformed.  A quoted number where a number is declared gives NULL for that
     field only.
 """
@@ -27,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchlake.functions import date_part, ingest_ts
-from matchlake.schemas import ENVELOPE, RAW_MATCHES
+from matchlake.schemas import ENVELOPE, PAYLOAD, PROCESSED_COLUMNS, RAW_MATCHES
 
 RAW_PARTITIONS = ["competition", "year", "month", "day"]
 
@@ -77,18 +84,23 @@ def write_raw_zone(envelopes: DataFrame, root: str) -> None:
 
 def read_raw_zone(spark: SparkSession, root: str, execution_date: str | None = None,
                   competition: str | None = None) -> DataFrame:
-    """Read landed envelopes back with the declared schema.
+    """Read landed envelopes back with the declared schema; a malformed object fails the query.
 
-    With ``execution_date`` (and ``competition``) only the matching partition
-    folders are listed and read.
+    With ``execution_date`` only that date's folders are looked up and read, however
+    many dates the zone holds; a date that never landed gives no rows.
     """
-    df = spark.read.schema(RAW_ZONE).json(root)
+    folders = root.rstrip("/")
+    if competition is not None or execution_date is not None:
+        folders += f"/competition={competition or '*'}"
     if execution_date is not None:
-        y, m, d = execution_date.split("-")
-        df = df.where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d))
-    if competition is not None:
-        df = df.where(F.col("competition") == competition)
-    return df
+        folders += "/year={}/month={}/day={}".format(*execution_date.split("-"))
+    if not matching_folders(spark, folders):
+        return spark.createDataFrame([], RAW_ZONE)
+    partitions = [T.StructField(c, T.StringType()) for c in RAW_PARTITIONS]
+    objects = (spark.read.schema(T.StructType([T.StructField("value", T.StringType()), *partitions]))
+               .option("basePath", root).text(folders, wholetext=True))
+    return objects.select(parse_document(F.col("value"), RAW_OBJECT).alias("o"), *RAW_PARTITIONS).select(
+        "o.*", *RAW_PARTITIONS)
 
 
 def raw_zone_snapshot(spark: SparkSession, root: str, execution_date: str) -> DataFrame:
@@ -110,6 +122,25 @@ def _clean_body(body: Column) -> Column:
     return F.regexp_replace(body, f"^{BOM}", "")
 
 
+def is_one_document(text: Column) -> Column:
+    """Whether text is exactly one complete JSON value; a key may occur twice in it.
+
+    JSON readers stop after the first value.  Put into an array, text after it can
+    only go unnoticed behind a comma or ``]``, put into an object only behind a comma
+    or ``}``, and a comma shows in the number of elements.
+    """
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    keys = F.json_object_keys(F.concat(F.lit('{"document":'), text, F.lit("}")))
+    return F.coalesce((elements == 1) & keys.isNotNull(), F.lit(False))
+
+
+def parse_document(body: Column, schema: T.StructType) -> Column:
+    """The fields of one JSON document; the query fails if ``body`` isn't exactly one."""
+    text = _clean_body(body)
+    return F.when(is_one_document(text), F.from_json(text, schema, {"mode": "PERMISSIVE"})).otherwise(
+        F.raise_error(F.lit("malformed JSON document: not one complete JSON value")))
+
+
 def parse_envelope_bodies(docs: DataFrame, body: str = "body",
                           fail_on_malformed: bool = False) -> DataFrame:
     """Parse one JSON envelope per row of ``docs[body]``.
@@ -120,13 +151,10 @@ def parse_envelope_bodies(docs: DataFrame, body: str = "body",
     first malformed document instead.
     """
     text = _clean_body(F.col(body))
-    malformed = F.try_parse_json(text).isNull()
-    parsed = F.from_json(text, ENVELOPE, {"mode": "PERMISSIVE"})
-    envelope = F.when(~malformed, parsed)
-    if fail_on_malformed:
-        envelope = F.when(malformed, F.raise_error(
-            F.lit("malformed JSON document: not one complete JSON value"))).otherwise(parsed)
-    return docs.select("*", malformed.alias("malformed"), envelope.alias("envelope"))
+    whole = is_one_document(text)
+    envelope = (parse_document(F.col(body), ENVELOPE) if fail_on_malformed
+                else F.when(whole, F.from_json(text, ENVELOPE, {"mode": "PERMISSIVE"})))
+    return docs.select("*", (~whole).alias("malformed"), envelope.alias("envelope"))
 
 
 def read_json_documents(spark: SparkSession, path: str,
@@ -146,10 +174,13 @@ def read_json_documents(spark: SparkSession, path: str,
 
 
 def current_objects(landed: DataFrame) -> DataFrame:
-    """The newest generation of every object path."""
-    return (landed.groupBy("object_path")
-            .agg(F.max(F.struct("generation", "body")).alias("o"))
-            .select("object_path", "o.generation", "o.body"))
+    """The newest generation of every object path, all columns.
+
+    The choice reads paths and generations only; a semi-join then keeps the chosen
+    rows, so bodies are neither compared nor carried through an aggregate.
+    """
+    newest = landed.groupBy("object_path").agg(F.max("generation").alias("generation"))
+    return landed.join(newest, ["object_path", "generation"], "left_semi")
 
 
 # --- processed zone -----------------------------------------------------------------------
@@ -171,10 +202,6 @@ def _rebalanced(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", writers, *columns)
 
 
-def date_path(root: str, execution_date: str) -> str:
-    return f"{root.rstrip('/')}/execution_date={execution_date}"
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -187,44 +214,66 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_partition_values(spark: SparkSession, root: str, column: str) -> list[str]:
-    """Values of ``column=<value>`` folders directly below ``root`` (driver-side listing)."""
-    fs, p = _fs_path(spark, root)
-    if not fs.exists(p):
-        return []
-    prefix = f"{column}="
-    return [s.getPath().getName()[len(prefix):] for s in fs.listStatus(p)
-            if s.isDirectory() and s.getPath().getName().startswith(prefix)]
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern; only the folders it names are listed."""
+    fs, p = _fs_path(spark, pattern)
+    return [f.getPath().toString() for f in fs.globStatus(p) or []]
+
+
+PUBLICATIONS = T.StructType([
+    T.StructField("execution_date", T.StringType()), T.StructField("generation", T.LongType()),
+    T.StructField("has_rows", T.BooleanType())])
+
+PUBLISHED = T.StructType([
+    *RAW_MATCHES.fields, T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+    T.StructField("generation", T.LongType())])
+
+
+def publications(spark: SparkSession, root: str) -> DataFrame:
+    """The current generation of every published date: execution_date, generation, has_rows."""
+    path = f"{root.rstrip('/')}/publications"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PUBLICATIONS)
+    return (spark.read.schema(PUBLICATIONS).parquet(path).groupBy("execution_date")
+            .agg(F.max(F.struct("generation", "has_rows")).alias("last")).select("execution_date", "last.*"))
 
 
 def publish_processed(spark: SparkSession, rows: DataFrame, root: str,
                       dates: list[str] | None = None) -> list[str]:
-    """Publish processed rows per execution date below ``root``; return the dates written.
-
-    Dates not yet in the zone are written in one pass, appended as new
-    ``execution_date=`` folders (nothing there to replace).  A date already
-    published is replaced wholly, its own folder statically overwritten, so
-    months its matches moved away from do not linger.  A run that failed
-    half-way leaves its dates' folders behind, so a rerun replaces them.
-    Pass ``dates`` (the execution dates in ``rows``) when they are known, to
-    spare a pass over the rows.
+    """Publish processed rows per execution date below ``root``; return the dates published.
+
+    All dates are written in one pass as one new generation, then logged, which
+    replaces what was published for them before; other dates stay as they are.
+    ``dates`` names the dates to replace, also those that have no rows any more
+    (default: the dates in ``rows``).  A zone takes one publication at a time.
     """
-    if dates is None:
-        dates = [r[0] for r in rows.select("execution_date").distinct().collect()]
-    existing = set(list_partition_values(spark, root, "execution_date"))
-    fresh = [d for d in dates if d not in existing]
-    if fresh:
-        (_rebalanced(rows.where(F.col("execution_date").isin(fresh)),
-                     "execution_date", "year", "month")
-         .write.mode("append").partitionBy("execution_date", "year", "month").parquet(root))
-    for d in sorted(set(dates) & existing):
-        write_processed(rows.where(F.col("execution_date") == d).drop("execution_date"),
-                        date_path(root, d))
-    return sorted(dates)
+    root = root.rstrip("/")
+    last = publications(spark, root).agg(F.max("generation")).first()[0]
+    generation = (last or 0) + 1
+    (_rebalanced(rows.withColumn("generation", F.lit(generation)), "execution_date", "year", "month")
+     .write.mode("append").partitionBy("execution_date", "generation", "year", "month").parquet(f"{root}/data"))
+    folders = matching_folders(spark, f"{root}/data/execution_date=*/generation={generation}")
+    written = {f.split("/execution_date=")[-1].split("/")[0] for f in folders}
+    dates = sorted(written if dates is None else dates)
+    log = spark.createDataFrame([(d, generation, d in written) for d in dates], PUBLICATIONS)
+    log.coalesce(1).write.mode("append").parquet(f"{root}/publications")
+    return dates
+
+
+def read_published(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
+    """The current rows of all published dates, or of the given ones: processed columns."""
+    current = publications(spark, root).where("has_rows")
+    if dates is not None:
+        current = current.where(F.col("execution_date").isin(dates))
+    data = f"{root.rstrip('/')}/data"
+    folders = [f"{data}/execution_date={r.execution_date}/generation={r.generation}" for r in current.collect()]
+    rows = (spark.read.schema(PUBLISHED).option("basePath", data).parquet(*folders) if folders
+            else spark.createDataFrame([], PUBLISHED))
+    return rows.select(*PROCESSED_COLUMNS)
 
 
 def read_processed(spark: SparkSession, root: str) -> DataFrame:
-    """Read a processed zone back; partition folders become columns."""
+    """Read a processed output back; partition folders become columns."""
     return spark.read.parquet(root)
 
 
@@ -254,7 +303,6 @@ def wrap_envelope(responses: DataFrame, body: str, ingested_at: Column, executio
     The response is parsed with the declared payload schema and nested under
     ``data``; fields outside it are ignored.
     """
-    from matchlake.schemas import PAYLOAD
     return responses.select(ingested_at.alias("ingested_at"),
                             execution_date.alias("execution_date"), source.alias("source"),
                             competition.alias("competition"),

@@ -62,9 +62,37 @@ def test_raw_zone_read_prunes_to_one_date(spark):
             for d in (8, 9, 10)]
     lake.write_raw_zone(frame(spark, envs), root)
     df = lake.read_raw_zone(spark, root, execution_date="2026-06-09")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "day" in plan
     assert [r.execution_date for r in df.collect()] == ["2026-06-09"]
+    assert all("/day=09/" in f for f in df.inputFiles())
+    assert lake.read_raw_zone(spark, root, "2026-06-09", "PL").count() == 1
+    assert lake.read_raw_zone(spark, root, "2026-06-11").count() == 0
+    assert lake.read_raw_zone(spark, root, "2026-06-09", "AA1").columns == df.columns
+
+
+def test_truncated_raw_object_fails_the_read_of_its_date_only(spark):
+    root = fresh()
+    lake.write_raw_zone(frame(spark, [
+        envelope(f"2026-06-{d:02d}T06:00:00.000001", f"2026-06-{d:02d}", matches=[match(d)]) for d in (8, 9)]), root)
+    folder = os.path.join(root, "competition=PL", "year=2026", "month=06", "day=08")
+    landed = next(f for f in os.listdir(folder) if f.endswith(".json"))
+    with open(os.path.join(folder, landed)) as f:
+        body = f.read()
+    with open(os.path.join(folder, "another.json"), "w") as f:
+        f.write(body[:-30])  # made-up truncated object
+    assert lake.read_raw_zone(spark, root, "2026-06-09").count() == 1
+    with pytest.raises(Exception, match="malformed JSON document"):
+        run_clean(spark, lake.read_raw_zone(spark, root), os.path.join(fresh(), "out"))
+
+
+def test_only_one_complete_value_is_a_document(spark):
+    # made-up texts around one document
+    doc = '{"competition": "PL", "data": null}'
+    good = [doc, f" \r\n{doc}\n", "\ufeff" + doc, '{"a": 1, "a": 2}', '{"a": "]}, {["}']
+    bad = [f"{doc} garbage", doc + doc, f"{doc},{doc}", f"{doc}]", doc + "}", f"{doc}],[{doc}", f'{doc}, "x": 1',
+           f'{doc}}}, "x": {{', doc[:-1], "", " ", None, ",", "]"]
+    docs = spark.createDataFrame([(i, b) for i, b in enumerate(good + bad)], "i int, body string")
+    parsed = {r.i: r.malformed for r in lake.parse_envelope_bodies(docs).collect()}
+    assert parsed == {i: i >= len(good) for i in range(len(good + bad))}
 
 
 def test_documents_with_bom_crlf_and_quoted_numbers(spark):
@@ -116,16 +144,29 @@ def test_rewrite_leaves_no_stale_month(spark):
     assert [(r.match_id, r.month) for r in back] == [(1, 10)]
 
 
-def test_publish_replaces_a_rerun_date_only(spark):
+def test_publish_replaces_rerun_dates_only(spark):
     root = fresh()
-    day1 = envelope("2026-01-01T06:00:00", "2026-01-01", matches=[match(1, utc="2025-09-01T15:00:00Z")])
-    day2 = envelope("2026-01-02T06:00:00", "2026-01-02", matches=[match(2, utc="2025-09-02T15:00:00Z")])
-    lake.publish_processed(spark, processed_matches(frame(spark, [day1, day2])), root)
-    rerun = envelope("2026-01-01T09:00:00", "2026-01-01", matches=[match(1, utc="2025-11-01T15:00:00Z")])
-    lake.publish_processed(spark, processed_matches(frame(spark, [rerun])), root)
-    back = sorted((str(r.execution_date), r.match_id, r.month)
-                  for r in lake.read_processed(spark, root).collect())
-    assert back == [("2026-01-01", 1, 11), ("2026-01-02", 2, 9)]
+
+    def rows(*made):
+        return processed_matches(frame(spark, [
+            envelope(f"{date}T{hour:02d}:00:00", date, matches=[match(i, utc=utc)]) for date, hour, i, utc in made]))
+
+    def published(*dates):
+        return sorted((r.execution_date, r.match_id, r.month)
+                      for r in lake.read_published(spark, root, list(dates) or None).collect())
+
+    assert published() == []
+    first = [(f"2026-01-{d:02d}", 6, d, "2025-09-01T15:00:00Z") for d in range(1, 6)]
+    assert lake.publish_processed(spark, rows(*first), root) == [d[0] for d in first]
+    # three dates again in one write: one moved to another month, one now without rows
+    again = [("2026-01-01", 9, 1, "2025-11-01T15:00:00Z"), ("2026-01-02", 9, 7, "TBD")]
+    lake.publish_processed(spark, rows(*again), root, ["2026-01-01", "2026-01-02", "2026-01-03"])
+    assert published() == [("2026-01-01", 1, 11), ("2026-01-02", 7, None), ("2026-01-04", 4, 9), ("2026-01-05", 5, 9)]
+    assert published("2026-01-03") == [] and published("2026-01-04") == [("2026-01-04", 4, 9)]
+    # a write that was never logged shows nothing
+    rows(("2026-01-04", 9, 99, "TBD")).withColumn("generation", F.lit(3)).write.mode("append").partitionBy(
+        "execution_date", "generation", "year", "month").parquet(f"{root}/data")
+    assert len(published()) == 4
 
 
 def test_prefix_scan_skips_markers_and_raises_when_empty(spark):
@@ -156,8 +197,9 @@ def test_gate_rejects_empty_and_null_id_batches(spark):
             envelope("2026-06-10T08:00:00", "2026-06-10", matches=None),
             envelope("2026-06-10T09:00:00", "2026-06-10", matches=[match(None), match(3)])]
     rejected = run_clean(spark, frame(spark, envs), out).collect()
-    assert sorted(r.ingested_at for r in rejected) == [
-        "2026-06-10T07:00:00", "2026-06-10T08:00:00", "2026-06-10T09:00:00"]
+    assert sorted((r.ingested_at, r.total_rows, r.null_match_ids) for r in rejected) == [
+        ("2026-06-10T07:00:00", 0, 0), ("2026-06-10T08:00:00", 0, 0), ("2026-06-10T09:00:00", 2, 1)]
+    assert sorted(spark.read.parquet(out + "-rejected").collect()) == sorted(rejected)
     written = lake.read_processed(spark, out).collect()
     assert sorted(r.match_id for r in written) == [1, 2]
 

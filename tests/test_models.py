@@ -7,9 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake.functions import kickoff_ts
 from matchlake.operators import quality
+from matchlake.operators.league import league_rank
 from matchlake.plans import models
+from matchlake.plans.marts import publish_model
 from matchlake.schemas import RAW_MATCHES
+from matchlake.sources import catalog
 
 OLD = "2026-06-09T06:00:00"
 NEW = "2026-06-10T06:00:00.123456"
@@ -155,3 +159,43 @@ def test_points_sum_on_complete_results(spark, sf_small):
                         .when(F.col("home_result") == "DRAW", 2).otherwise(0)).alias("expected"),
                   F.sum("home_goal_diff").alias("gd")).first()
     assert agg.pts == agg.expected
+
+
+def test_kickoff_text_must_be_an_instant(spark):
+    texts = {"2025-08-31T23:30:00Z": "2025-08-31 23:30:00", "2025-08-31T23:30:00.5+02:00": "2025-08-31 21:30:00.5",
+             "2025-08-31T23:30Z": None, "2025": None, "12:30": None, "2025-08-31": None, "TBD": None,
+             "": None, None: None, "2025-02-31T12:00:00Z": None, "2025-08-31T23:30:00": None, " 2025-08-31T23:30:00Z": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", kickoff_ts("t").cast("string").alias("k"))
+    assert {r.t: r.k for r in rows.collect()} == texts
+
+
+def test_positions_without_one_window_over_all_teams(spark):
+    totals = [(i, *t) for i, t in enumerate([(9, 2), (9, 2), (9, 1), (9, None), (4, 8), (4, 8), (0, 0), (None, 5),
+                                             (None, None), (12, -3)])]
+    made = spark.createDataFrame(totals, "team_id int, total_points long, goal_difference long")
+    got = {r.team_id: r.league_position for r in league_rank(made).collect()}
+    order = lambda t: tuple((v is None, -(v or 0)) for v in t[1:])
+    assert got == {t[0]: 1 + sum(order(o) < order(t) for o in totals) for t in totals}
+
+
+def test_models_are_published(spark, tmp_path):
+    raw = spark.createDataFrame([
+        raw_row(OLD, 1, 1, 2, "FINISHED", 2, 0, "HOME_TEAM"), raw_row(OLD, 2, 2, 1, "FINISHED", 1, 1, "DRAW"),
+        raw_row(NEW, 3, 1, 2, "TIMED")], RAW_MATCHES)
+    raw.write.parquet(f"{tmp_path}/raw")
+    table = catalog.register_table(spark, "stored_matches", f"{tmp_path}/raw")
+    assert catalog.table_scan(spark, table).count() == 3
+    sizes = {name: publish_model(spark, table, name, f"{tmp_path}/lake", " published ").count()
+             for name in ("stg_matches", "int_match_results", "fct_matches", "dim_teams")}
+    assert sizes == {"stg_matches": 3, "int_match_results": 2, "fct_matches": 2, "dim_teams": 2}
+    kinds = {t.name: t.tableType for t in spark.catalog.listTables("published")}
+    assert kinds == {"stg_matches": "VIEW", "int_match_results": "EXTERNAL", "fct_matches": "EXTERNAL",
+                     "dim_teams": "EXTERNAL"}
+    # the view follows the raw table, tables follow the next build
+    raw.limit(1).write.mode("overwrite").parquet(f"{tmp_path}/raw")
+    spark.catalog.refreshTable(table)
+    assert spark.table("published.stg_matches").count() == 1 and spark.table("published.fct_matches").count() == 2
+    assert publish_model(spark, table, "fct_matches", f"{tmp_path}/lake", "published").count() == 1
+    spark.range(1).write.mode("overwrite").saveAsTable("made_here")
+    with pytest.raises(ValueError):
+        catalog.register_table(spark, "made_here", f"{tmp_path}/raw")

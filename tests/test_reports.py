@@ -9,8 +9,10 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from matchlake.jobs import feed, history
+from matchlake.operators.history import standings_as_of_each_snapshot
 from matchlake.operators.latest import latest_results
-from matchlake.operators.results import result_columns
+from matchlake.operators.results import result_columns, team_form
+from matchlake.schemas import ENVELOPE
 from matchlake.sources.tables import read_payloads
 
 
@@ -120,3 +122,30 @@ def test_outcome_model_scores_fixtures(spark, sf_mid):
     # Held out in time, the model should do about as well as always picking a home
     # win (the strongest single guess), never much worse.
     assert acc.accuracy >= acc.home_win_rate - 0.05
+
+
+def _envelope(ingested_at, *matches):
+    """An envelope of made-up matches (id, home, away, winner, kick-off), all finished 1-0."""
+    return {"ingested_at": ingested_at, "execution_date": "2026-01-01", "source": "matchfeed", "competition": "PL",
+            "data": {"matches": [
+                {"id": i, "utcDate": k, "status": "FINISHED", "matchday": 1, "stage": "REGULAR_SEASON",
+                 "homeTeam": {"id": h, "name": "H", "shortName": "H"}, "awayTeam": {"id": a, "name": "A", "shortName": "A"},
+                 "score": {"winner": w, "fullTime": {"home": 1, "away": 0}, "halfTime": {"home": 0, "away": 0}}}
+                for i, h, a, w, k in matches]}}
+
+
+def test_standings_leave_out_elements_without_id(spark):
+    kickoff = "2025-08-16T15:00:00Z"
+    made = spark.createDataFrame([_envelope(
+        "2026-01-01T06:00:00", (None, 1, 2, "HOME_TEAM", kickoff), (None, 3, 4, "HOME_TEAM", kickoff),
+        (7, 2, 1, "HOME_TEAM", kickoff), (7, 2, 1, "HOME_TEAM", kickoff))] * 2, ENVELOPE)
+    got = sorted(tuple(r)[2:] for r in standings_as_of_each_snapshot(made).collect())
+    assert got == [(1, 1, 0, -1, 2), (2, 1, 3, 1, 1)]
+
+
+def test_form_of_a_team_on_both_sides(spark):
+    made = spark.createDataFrame([_envelope(
+        "2026-01-01T06:00:00", (1, 5, 5, "AWAY_TEAM", "2025-08-16T15:00:00Z"), (2, 5, 6, "DRAW", "2025-08-15T15:00:00Z"),
+        (3, 5, 5, "HOME_TEAM", "2025-08-14T15:00:00Z"), (4, 5, 6, "HOME_TEAM", "2025"))], ENVELOPE)
+    got = {r.team_id: (r.form, r.n) for r in team_form(result_columns(latest_results(made))).collect()}
+    assert got == {5: ("LWDWL", 5), 6: ("D", 1)}
