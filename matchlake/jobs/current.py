@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchlake.plans.upsert import current_matches, upsert_by_date
 from matchlake.session import scratch_path, use_utc
-from matchlake.sources.tables import read_payloads
+from matchlake.sources.tables import read_payloads, table_path
 from matchlake.streaming import feed as streams
 
-PAYLOAD_FILE = "match_payloads.parquet"
-
 
 def upsert_latest_matches(spark: SparkSession, data_dir: str, commits: int = 2) -> DataFrame:
     """Merge each execution date's matches into a stored current-state table, in date order.
@@ -40,15 +38,16 @@ def stream_latest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of every match from the feed read as a stream, restarted once."""
     use_utc(spark)
     root, ck = _stream_roots(spark, "stream-latest")
-    streams.run_latest_matches(spark, data_dir, f"{root}/state", ck, PAYLOAD_FILE)
-    return streams.run_latest_matches(spark, data_dir, f"{root}/state", ck, PAYLOAD_FILE)
+    args = (spark, table_path(data_dir, "match_payloads"), f"{root}/state", ck)
+    streams.run_latest_matches(*args)
+    return streams.run_latest_matches(*args)
 
 
 def stream_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-competition league tables kept current from the streamed feed, restarted once."""
     use_utc(spark)
     root, ck = _stream_roots(spark, "stream-league")
-    args = (spark, data_dir, f"{root}/state", f"{root}/league", ck, PAYLOAD_FILE)
+    args = (spark, table_path(data_dir, "match_payloads"), f"{root}/state", f"{root}/league", ck)
     streams.run_league_table(*args)
     return streams.run_league_table(*args)
 
@@ -57,5 +56,6 @@ def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly envelope and element counts from the streamed feed, restarted once."""
     use_utc(spark)
     root, ck = _stream_roots(spark, "stream-counts")
-    streams.run_ingest_counts(spark, data_dir, f"{root}/counts", ck, PAYLOAD_FILE)
-    return streams.run_ingest_counts(spark, data_dir, f"{root}/counts", ck, PAYLOAD_FILE)
+    args = (spark, table_path(data_dir, "match_payloads"), f"{root}/counts", ck)
+    streams.run_ingest_counts(*args)
+    return streams.run_ingest_counts(*args)

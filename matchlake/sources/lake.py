@@ -214,6 +214,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and fs.getFileStatus(p).isDirectory()
+
+
 def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a pattern; only the folders it names are listed."""
     fs, p = _fs_path(spark, pattern)

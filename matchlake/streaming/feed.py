@@ -1,6 +1,6 @@
 """Structured Streaming over the payload feed.
 
-The feed is a folder of Parquet files of envelopes; new files are picked up
+The feed is a Parquet table of envelopes; new files in its folder are picked up
 as they land (``maxFilesPerTrigger`` bounds a micro-batch).  Progress lives in
 the query's checkpoint, so a stopped query restarts where it left off.
 
@@ -29,15 +29,16 @@ from matchlake.functions import ingest_ts, match_count
 from matchlake.operators.results import league_table_by_competition, result_columns
 from matchlake.plans.upsert import STATE, batch_state, current_matches, merge_state
 from matchlake.schemas import ENVELOPE, FINISHED
+from matchlake.sources.lake import is_folder
 from matchlake.sources.state import VersionedTable
 
 
-def payload_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                   max_files_per_trigger: int = 1) -> DataFrame:
-    """Envelopes read as a stream from the Parquet files of ``folder`` in arrival order."""
+def payload_stream(spark: SparkSession, table: str, max_files_per_trigger: int = 200) -> DataFrame:
+    """Envelopes read as a stream from a Parquet table, a folder of files or a single one."""
+    folder, name = (table, "*.parquet") if is_folder(spark, table) else table.rstrip("/").rsplit("/", 1)
     return (spark.readStream.schema(ENVELOPE)
             .option("maxFilesPerTrigger", max_files_per_trigger)
-            .option("pathGlobFilter", file_glob)
+            .option("pathGlobFilter", name)
             .parquet(folder))
 
 
@@ -46,7 +47,8 @@ class StateMerger:
 
     A batch id already in the commit log is skipped, so a replayed micro-batch
     is applied once.  With ``league_root`` the league tables are rebuilt after
-    every merge.
+    every merge; they have their own log, so a stop between the two commits is
+    made up for when the batch comes again.
     """
 
     def __init__(self, spark: SparkSession, state_root: str, league_root: str | None = None):
@@ -56,11 +58,9 @@ class StateMerger:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         unit = f"batch-{batch_id}"
-        if unit in self.table.committed_units():
-            return
-        merged = merge_state(self.table.read(), batch_state(batch))
-        self.table.commit(merged, [unit])
-        if self.league is not None:
+        if unit not in self.table.committed_units():
+            self.table.commit(merge_state(self.table.read(), batch_state(batch)), [unit])
+        if self.league is not None and unit not in self.league.committed_units():
             self.league.commit(league_from_state(self.table.read()), [unit])
 
 
@@ -81,22 +81,22 @@ def _run(stream: DataFrame, sink, checkpoint: str, name: str) -> None:
     q.awaitTermination()
 
 
-def run_latest_matches(spark: SparkSession, folder: str, state_root: str, checkpoint: str,
-                       file_glob: str = "*.parquet") -> DataFrame:
+def run_latest_matches(spark: SparkSession, feed: str, state_root: str, checkpoint: str,
+                       max_files_per_trigger: int = 200) -> DataFrame:
     """Consume everything available, merging into the current-state table; return it."""
     sink = StateMerger(spark, state_root)
-    _run(payload_stream(spark, folder, file_glob), sink, checkpoint, "latest_matches")
+    _run(payload_stream(spark, feed, max_files_per_trigger), sink, checkpoint, "latest_matches")
     state = sink.table.read()
     if state is None:
         return spark.createDataFrame([], STATE).transform(current_matches)
     return current_matches(state)
 
 
-def run_league_table(spark: SparkSession, folder: str, state_root: str, league_root: str,
-                     checkpoint: str, file_glob: str = "*.parquet") -> DataFrame:
+def run_league_table(spark: SparkSession, feed: str, state_root: str, league_root: str,
+                     checkpoint: str, max_files_per_trigger: int = 200) -> DataFrame:
     """Consume everything available, keeping league tables current; return them."""
     sink = StateMerger(spark, state_root, league_root)
-    _run(payload_stream(spark, folder, file_glob), sink, checkpoint, "league_table")
+    _run(payload_stream(spark, feed, max_files_per_trigger), sink, checkpoint, "league_table")
     table = sink.league.read()
     return table if table is not None else spark.createDataFrame([], LEAGUE_SCHEMA)
 
@@ -111,13 +111,13 @@ def ingest_counts_stream(envelopes: DataFrame) -> DataFrame:
                     "elements"))
 
 
-def run_ingest_counts(spark: SparkSession, folder: str, output: str, checkpoint: str,
-                      file_glob: str = "*.parquet") -> DataFrame:
+def run_ingest_counts(spark: SparkSession, feed: str, output: str, checkpoint: str,
+                      max_files_per_trigger: int = 200) -> DataFrame:
     """Consume everything available; the complete result replaces ``output`` each batch."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
 
-    counts = ingest_counts_stream(payload_stream(spark, folder, file_glob))
+    counts = ingest_counts_stream(payload_stream(spark, feed, max_files_per_trigger))
     q = (counts.writeStream.queryName("ingest_counts").outputMode("complete")
          .foreachBatch(write).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
