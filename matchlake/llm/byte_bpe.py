@@ -12,6 +12,9 @@ from tokenizers import Tokenizer
 # the split pattern of byte-level vocabularies
 _TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_LONG_GAP = 100_000
+_GAP = re.compile(r"\s{%d}" % _LONG_GAP)
+
 
 def _byte_letters() -> dict[str, int]:
     """The letter that stands for each byte: itself if it prints, else the next one from U+0100 on."""
@@ -24,7 +27,8 @@ class ByteEncoder:
     """Encodes texts to little-endian 32-bit ids, without special tokens around them.
 
     The rank-based encoder returns the tokenizer's ids in a third of the time.
-    Texts that hold the string of an added token go through the tokenizer.
+    Texts that hold the string of an added token go through the tokenizer, and so do
+    those with a very long run of white space, on which the other's pattern gives up.
     """
 
     def __init__(self, path: str):
@@ -38,7 +42,7 @@ class ByteEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, four bytes each."""
-        if self._added.search(text):
+        if self._added.search(text) or (len(text) > _LONG_GAP and _GAP.search(text)):
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         else:
             ids = self._ranks.encode_ordinary(text)

@@ -136,7 +136,7 @@ def main_text(html: str | None) -> str:
         if total:
             begun, peak = (begun, max(peak, total)) if peak else (i, total)
             continue
-        if peak > surge:
+        if peak > max(surge, 0):
             text = [j for j in range(begun, i) if own[j]]
             kept += [t for t, _, _ in lines[text[0]:text[-1] + 1] if t]
         peak = 0

@@ -36,7 +36,8 @@ def test_links_of_a_marked_article_stay():
 
 
 def test_pages_without_text_are_empty(spark):
-    for page in (None, "", " ", "<p></p>", "<script>x", "<a"):
+    for page in (None, "", " ", "<p></p>", "<script>x", "<a", "<nav>Menu</nav>", '<div class="ad">Buy!</div><footer>f</footer>',
+                 "<article><nav>Menu</nav></article>", "<p><a href=/>Home</a></p><p></p>"):
         assert main_text(page) == ""
     frame = spark.createDataFrame([(1, None), (2, "<p>é &eacute;</p>")], "page_id long, html string")
     assert dict(frame.select("page_id", main_text_of("html")).collect()) == {1: "", 2: "é é"}

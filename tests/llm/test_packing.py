@@ -63,3 +63,11 @@ def test_open_windows_stay_bounded():
 
 def test_empty_table(docs_of):
     assert pack(docs_of([]), PATH).count() == 0
+
+
+def test_very_long_white_space(docs_of):
+    gaps = [" " * 1_000_000, "\n" * 1_000_000, "\t \r\n" * 100_000]
+    rows = [(i, f"one{gap}two {gap}") for i, gap in enumerate(gaps)]
+    whole = Tokenizer.from_file(PATH)
+    want = {i: len(whole.encode(t, add_special_tokens=False).ids) + 1 for i, t in rows}
+    assert {r.doc_id: r.doc_tokens for r in pack(docs_of(rows), PATH).collect()} == want
