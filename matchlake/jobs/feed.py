@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from matchlake.functions import home_result as home_result_col
 from matchlake.functions import kickoff_ts
 from matchlake.operators import flatten as fl
-from matchlake.operators import profile, quality
+from matchlake.operators import corrections, outlook, profile, quality
 from matchlake.operators import results as rs
 from matchlake.plans import models
 from matchlake.session import use_utc
-from matchlake.sources.tables import read_payloads
+from matchlake.sources.tables import read_all_payloads, read_payloads
 
 
 def _env(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,3 +201,37 @@ def outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from matchlake.ml.outcome import outcome_predictions
     predictions, _ = outcome_predictions(_env(spark, data_dir))
     return predictions
+
+
+# --- around kick-off, late runs ----------------------------------------------------------
+
+def pre_match_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both teams' league positions as known before each finished match."""
+    return outlook.pre_match_positions(_env(spark, data_dir))
+
+
+def overdue_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches without a final status a day after kick-off."""
+    return outlook.overdue_results(_env(spark, data_dir))
+
+
+def team_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points of each team per week and so far."""
+    return outlook.team_points_progression(rs.results(_env(spark, data_dir)))
+
+
+def title_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chance of the title as of February 2026."""
+    return outlook.title_odds(_env(spark, data_dir))
+
+
+def late_landing_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results corrected by runs that landed days late, in all leagues."""
+    use_utc(spark)
+    return corrections.late_landing_corrections(read_all_payloads(spark, data_dir))
+
+
+def rescheduled_then_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches moved and later cancelled, in all leagues."""
+    use_utc(spark)
+    return corrections.rescheduled_then_cancelled(read_all_payloads(spark, data_dir))

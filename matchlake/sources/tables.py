@@ -17,9 +17,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_payloads(spark: SparkSession, data_dir: str, table: str = "match_payloads") -> DataFrame:
     """Fetched envelopes, read with the declared envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(table_path(data_dir, "match_payloads"))
+    return spark.read.schema(ENVELOPE).parquet(table_path(data_dir, table))
+
+
+def read_all_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Envelopes of the large feed and of the regional leagues (``regional_payloads``) together."""
+    return read_payloads(spark, data_dir).unionByName(read_payloads(spark, data_dir, "regional_payloads"))
 
 
 def read_loaded_matches(spark: SparkSession, data_dir: str) -> DataFrame:

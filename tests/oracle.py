@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("match_payloads", "loaded_matches", "landed_files")
+TABLES = ("match_payloads", "regional_payloads", "loaded_matches", "landed_files", "league_files")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

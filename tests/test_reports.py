@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 import unicodedata
 from collections import defaultdict
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from matchlake.jobs import feed, history
 from matchlake.operators.history import standings_as_of_each_snapshot
 from matchlake.operators.latest import latest_results
+from matchlake.operators.outlook import title_odds
 from matchlake.operators.results import result_columns, team_form
 from matchlake.schemas import ENVELOPE
 from matchlake.sources.tables import read_payloads
@@ -149,3 +151,25 @@ def test_form_of_a_team_on_both_sides(spark):
         (3, 5, 5, "HOME_TEAM", "2025-08-14T15:00:00Z"), (4, 5, 6, "HOME_TEAM", "2025"))], ENVELOPE)
     got = {r.team_id: (r.form, r.n) for r in team_form(result_columns(latest_results(made))).collect()}
     assert got == {5: ("LWDWL", 5), 6: ("D", 1)}
+
+
+def test_title_odds_equal_a_count_of_all_season_ends(spark):
+    played = [(1, 1, 2, "HOME_TEAM"), (2, 2, 3, "DRAW"), (3, 3, 1, "AWAY_TEAM"), (4, 2, 1, "HOME_TEAM")]
+    made = _envelope("2026-01-01T06:00:00", *[(*m, "2025-08-16T15:00:00Z") for m in played],
+                     *[(10 + i, h, a, None, "2026-03-01T15:00:00Z") for i, (h, a) in enumerate([(1, 3), (3, 2), (1, 2), (5, 5)])])
+    for m in made["data"]["matches"][4:]:
+        m["status"] = "TIMED"
+    later = _envelope("2026-02-02T06:00:00", (10, 1, 3, "HOME_TEAM", "2026-03-01T15:00:00Z"))
+    got = {r.team_id: r for r in title_odds(spark.createDataFrame([made, later], ENVELOPE)).collect()}
+    share = {(3, 0): 0.5, (1, 1): 0.25, (0, 3): 0.25}
+    odds, mean = dict.fromkeys((1, 2, 3), 0.0), dict.fromkeys((1, 2, 3), 0.0)
+    for ends in product(share, repeat=3):
+        points, chance = {1: 6, 2: 4, 3: 1}, 1.0
+        for (h, a), end in zip([(1, 3), (3, 2), (1, 2)], ends):
+            points[h], points[a], chance = points[h] + end[0], points[a] + end[1], chance * share[end]
+        for team, n in points.items():
+            mean[team] += chance * n
+            odds[team] += chance * (n == max(points.values()))
+    assert {t: (r.points, r.open_fixtures) for t, r in got.items()} == {1: (6, 2), 2: (4, 2), 3: (1, 2)}
+    for team, r in got.items():
+        assert math.isclose(r.expected_points, mean[team]) and abs(r.title_odds - odds[team]) < 0.012
