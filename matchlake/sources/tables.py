@@ -32,6 +32,9 @@ def read_loaded_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_MATCHES).parquet(table_path(data_dir, "loaded_matches"))
 
 
-def read_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw-zone objects as text: object_path, generation, updated_at, body."""
-    return spark.read.parquet(table_path(data_dir, "landed_files"))
+def read_landed_files(spark: SparkSession, data_dir: str, table: str = "landed_files") -> DataFrame:
+    """Raw-zone objects as text: object_path, generation, updated_at, body.
+
+    ``league_files`` holds those of small leagues, matches and published standings.
+    """
+    return spark.read.parquet(table_path(data_dir, table))
