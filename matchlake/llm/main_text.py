@@ -27,7 +27,7 @@ _SURGE_CHARS = 80
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)"""
-    r"""|<(script|style|noscript|template|svg|math|textarea|title|iframe|object)\b.*?(?:</\1\s*>|\Z)"""
+    r"""|<(script|style|noscript|template|svg|textarea|title|iframe|object)\b.*?(?:</\1\s*>|\Z)"""
     r"""|<(/?)([a-z][a-z0-9:-]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>"""
     r"""|<[!?/a-z][^<>]*(?:>|\Z)""", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.IGNORECASE)
@@ -36,10 +36,12 @@ _WORD = re.compile(r"[a-z]+")
 
 # elements that do not break a line
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s "
-                    "samp small span strike strong sub sup time tt u var wbr img picture source".split())
+                    "samp small span strike strong sub sup time tt u var wbr img picture source "
+                    "math mrow mi mn mo ms mtext msub msup msubsup mfrac msqrt mroot".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ARTICLE = frozenset(("article", "main"))
-# elements, and words of class, id or role, that hold no article text
+# elements, and words of class, id or role, that hold no article text; a name counts if it has no other words
+# than these and words of layout, so "site-footer" does, "no-sidebar" and "share-price" don't
 _ASIDE = frozenset("nav footer aside form menu dialog button select fieldset".split())
 _ASIDE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar "
@@ -47,6 +49,9 @@ _ASIDE_WORDS = frozenset(
     "notification alert popup modal dialog comment comments disqus respond replies related recommended share sharing "
     "social newsletter subscribe subscription login signup search widget pagination pager toolbar complementary "
     "contentinfo copyright".split())
+_LAYOUT_WORDS = frozenset(
+    "site page main top bottom left right inner outer area wrap wrapper box container bar block section slot list item "
+    "unit header global primary secondary".split())
 # a block of these names opens an article even if it is called a header
 _TITLE_WORDS = frozenset("article post entry content story title".split())
 
@@ -58,8 +63,10 @@ def _holds_no_article(tag: str, attributes: str, in_article: bool) -> bool:
         return False
     if _HIDDEN.search(attributes):
         return True
-    words = {w for names in _NAMES.findall(attributes) for w in _WORD.findall(names.lower())}
-    return bool(words & _ASIDE_WORDS) or ("header" in words and not in_article and not words & _TITLE_WORDS)
+    names = [set(_WORD.findall(name)) for found in _NAMES.findall(attributes) for name in found.lower().split()]
+    words = set().union(*names)
+    return (any(name & _ASIDE_WORDS and name <= _ASIDE_WORDS | _LAYOUT_WORDS for name in names)
+            or "header" in words and not in_article and not words & _TITLE_WORDS)
 
 
 def _lines(html: str) -> list[tuple[str, int, bool]]:

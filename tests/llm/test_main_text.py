@@ -22,6 +22,13 @@ def test_asides_go_and_the_article_stays(aside):
     assert main_text(f"<html><body>{aside}<div>{body}</div>{aside}<footer>(c) us</footer>") == want
 
 
+def test_layout_names_and_formulas_stay():
+    page = ('<div class="site-header">Site</div><div class="content no-sidebar has-share-buttons"><article class="post no-comments">'
+            '<p class="share-price">Shares fell.</p><p>Let <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</p></article></div>'
+            '<div id="page-footer">(c) us</div>')
+    assert main_text(page) == "Shares fell. Let x=1."
+
+
 def test_short_article_and_unclosed_elements():
     assert main_text("<header>Site</header><article><header><h1>Hi</h1></header><p>x &lt; y</article><footer>f") == "Hi x < y"
     assert main_text("<nav><a href=x>menu<article><p>Text") == "Text"
