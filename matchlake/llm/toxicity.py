@@ -179,12 +179,15 @@ class ToxicityModel:
     evidence: Evidence
     weights: np.ndarray
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """The documents with their `score`, 0 to 1; higher: more likely toxic."""
+    def scores(self, docs: DataFrame) -> DataFrame:
+        """`text_key` (xxhash64 of the text) and `score` of each distinct text."""
         worst, length, constant = map(float, self.weights)
         z = F.col("worst") * worst + F.log1p("words") * length + constant
-        scores = self.evidence.worst(docs).select("text_key", (1 / (1 + F.exp(-z))).alias("score"))
-        return docs.withColumn("text_key", _key()).join(scores, "text_key").drop("text_key")
+        return self.evidence.worst(docs).select("text_key", (1 / (1 + F.exp(-z))).alias("score"))
+
+    def score(self, docs: DataFrame) -> DataFrame:
+        """The documents with their `score`, 0 to 1; higher: more likely toxic."""
+        return docs.withColumn("text_key", _key()).join(self.scores(docs), "text_key").drop("text_key")
 
 
 def fit_toxicity(labelled: DataFrame, frequent: float = 1 / 5000, calibration_rows: int = 20_000) -> ToxicityModel:
