@@ -15,8 +15,9 @@ counted.
 
 Counts are exact and kept in a table by 64-bit hash.  Units in more than a fixed
 share of the counted documents go to every task; their number does not grow with
-the input.  The others are joined.  A bit map of fixed size keeps most units
-without evidence out of that join.
+the input.  The others are joined, but only where they can matter: a text's
+frequent units already prove some evidence, and bit maps of fixed size tell which
+rare units have more than that.  The greatest evidence stays exact.
 
 Defined results for odd input: NULL and empty texts have no evidence and get the
 score of that; repeated rows are scored alike; without labels every score is
@@ -39,7 +40,9 @@ from matchlake.llm.storage import materialise
 
 _BATCH_BYTES = 1 << 21
 _PRIOR = 8.0
-_MAP_BITS = 20  # the bit map has 2**20 numbers of 64 bits
+_MAP_BITS = 20  # a bit map has 2**20 numbers of 64 bits
+#: Rare units have a bit map for each of these levels: more evidence than a unit of so many toxic texts and no others.
+_LEVELS = np.array([0, 1, 2, 4])
 # ASCII letters and digits and all bytes of other characters; the rest separates words
 _LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -62,17 +65,19 @@ def _distinct(units: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.nda
     return units[new], owners[new]
 
 
-def _mapped(bits: np.ndarray, units: np.ndarray) -> np.ndarray:
-    """Whether the bit map may hold each unit; it never misses one."""
-    return (bits[units >> np.uint64(64 - _MAP_BITS)] >> (units & np.uint64(63)) & np.uint64(1)).astype(bool)
+def _mapped(bits: np.ndarray, units: np.ndarray, level: np.ndarray | int = 0) -> np.ndarray:
+    """Whether the bit map of this level may hold each unit; it never misses one."""
+    return (bits[level, units >> np.uint64(64 - _MAP_BITS)] >> (units & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _bit_map(units: DataFrame) -> np.ndarray:
-    """A bit map of the units, put together by Spark."""
+def _bit_maps(units: DataFrame, *held: Column) -> np.ndarray:
+    """For each condition, a bit map of the units that meet it, put together by Spark."""
+    bit = F.expr("shiftleft(1L, int(unit & 63))")
     found = (units.groupBy(F.shiftrightunsigned("unit", 64 - _MAP_BITS).alias("place"))
-             .agg(F.expr("bit_or(shiftleft(1L, int(unit & 63)))").alias("bits")).toArrow())
-    bits = np.zeros(1 << _MAP_BITS, dtype=np.uint64)
-    bits[found.column("place").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
+             .agg(*[F.bit_or(F.when(h, bit).otherwise(0)).alias(f"level_{i}") for i, h in enumerate(held)]).toArrow())
+    bits = np.zeros((len(held), 1 << _MAP_BITS), dtype=np.uint64)
+    for i in range(len(held)):
+        bits[i, found.column("place").to_numpy()] = found.column(f"level_{i}").to_numpy().view(np.uint64)
     return bits
 
 
@@ -96,11 +101,12 @@ def _holders(texts: DataFrame, name: str, wanted: np.ndarray | None = None) -> D
 
 @dataclass(frozen=True)
 class Evidence:
-    """Units that tell of toxicity: the frequent ones as arrays, the rest as a table with its bit map."""
+    """Units that tell of toxicity: the frequent ones as arrays, the rest as a table with a bit map for each level."""
 
     units: np.ndarray
     values: np.ndarray
     rare: DataFrame
+    levels: np.ndarray
     bits: np.ndarray
 
     def worst(self, docs: DataFrame) -> DataFrame:
@@ -118,12 +124,13 @@ def _key() -> Column:
 
 
 def _look_up(evidence: Evidence) -> Callable[[Column], Column]:
-    """Per text: its words, the worst frequent unit, and the units to be joined."""
-    shared = evidence.rare.sparkSession.sparkContext.broadcast((evidence.units, evidence.values, evidence.bits))
+    """Per text: its words, the worst frequent unit, and the rare units that may be worse."""
+    shared = evidence.rare.sparkSession.sparkContext.broadcast(
+        (evidence.units, evidence.values, evidence.levels, evidence.bits))
 
     @F.arrow_udf("struct<words: long, worst: double, others: array<long>>")
     def look_up(column: pa.Array) -> pa.Array:
-        known, values, bits = shared.value
+        known, values, levels, bits = shared.value
         texts = [t or b"" for t in column.cast(pa.binary()).to_pylist()]
         words, worst = [np.zeros(0, np.int64)], [np.zeros(0)]
         others, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
@@ -133,7 +140,8 @@ def _look_up(evidence: Evidence) -> Callable[[Column], Column]:
             hit = known[at] == units
             most = np.zeros(b - a)
             np.maximum.at(most, owners[hit], values[at[hit]])
-            rest = ~hit & _mapped(bits, units)
+            level = np.searchsorted(levels, most, side="right") - 1
+            rest = ~hit & _mapped(bits, units, level[owners])
             rest_units, rest_owners = _distinct(units[rest], owners[rest])
             words.append(lengths)
             worst.append(most)
@@ -154,22 +162,23 @@ def weigh(counted: DataFrame, frequent: float) -> Evidence:
     total = toxic_texts + ordinary_texts
     # a unit that no toxic text holds has no evidence, so only the others are counted in ordinary texts
     toxic = materialise(_holders(counted.where("label = 1"), "toxic"), "toxic-units")
-    ordinary = _holders(counted.where("label = 0"), "ordinary", _bit_map(toxic))
+    ordinary = _holders(counted.where("label = 0"), "ordinary", _bit_maps(toxic, F.lit(True)))
     odds = [F.col(c) * (total / max(n, 1)) + _PRIOR for c, n in (("toxic", toxic_texts), ("ordinary", ordinary_texts))]
     units = materialise(
         toxic.withColumn("ordinary", F.lit(0).cast("long"))
         .unionByName(ordinary.withColumn("toxic", F.lit(0).cast("long")))
         .groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-        .select("unit", F.log(odds[0] / odds[1]).alias("evidence"),
+        .select("unit", F.round(F.log(odds[0] / odds[1]), 9).alias("evidence"),
                 (F.col("toxic") + F.col("ordinary") >= frequent * total).alias("frequent"))
         .where(F.col("evidence") > 0 if toxic_texts and ordinary_texts else F.lit(False)), "units")
     known = units.where("frequent").select("unit", "evidence").toArrow()
     hashes = known.column("unit").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
     rare = units.where("NOT frequent").select("unit", "evidence")
+    levels = np.round(np.log1p(_LEVELS * (total / max(toxic_texts, 1)) / _PRIOR), 9)
     # the last entry stands behind all hashes and tells nothing
     return Evidence(np.r_[hashes[order], np.uint64(2**64 - 1)], np.r_[known.column("evidence").to_numpy()[order], 0.0],
-                    rare, _bit_map(rare))
+                    rare, levels, _bit_maps(rare, *[F.col("evidence") > float(level) for level in levels]))
 
 
 @dataclass(frozen=True)
@@ -194,13 +203,13 @@ def fit_toxicity(labelled: DataFrame, frequent: float = 1 / 5000, calibration_ro
     """A model from doc_id, text and label (1: toxic).
 
     One document in five is kept out of the counts; of these, up to
-    `calibration_rows` calibrate the score.
+    `calibration_rows`, chosen by the hash of their text, calibrate the score.
     """
     labelled = materialise(labelled.select("text", "label", (F.xxhash64("doc_id") % 5 == 0).alias("apart")), "labelled")
     evidence = weigh(labelled.where("NOT apart"), frequent)
     apart = labelled.where("apart")
     rows = (apart.select(_key(), "label").join(evidence.worst(apart), "text_key")
-            .select("worst", F.log1p("words").alias("length"), "label")
-            .limit(calibration_rows).toArrow())
+            .orderBy("text_key", "label").limit(calibration_rows)
+            .select("worst", F.log1p("words").alias("length"), "label").toArrow())
     features = np.c_[rows.column("worst").to_numpy(), rows.column("length").to_numpy()]
     return ToxicityModel(evidence, fit_logistic(features, rows.column("label").to_numpy()))
