@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchlake.llm.storage import materialise, sent_if_small
+
 
 def fold(id_col: str, folds: int) -> Column:
     """The fold of a row, from the CRC-32 of its id as text; a NULL id is in fold 0."""
@@ -16,14 +18,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int | N
     """doc_id, text and label (0 or 1) of the documents that `labels` marks.
 
     An id that is marked twice counts as 1 if any mark does.  With `most`, only
-    that many marks are used, chosen by a hash of their ids; the list is then
-    small enough to go to all tasks, and no text is shuffled.
+    that many marks are used, chosen by a hash of their ids.  Texts are shuffled
+    only if there are too many marks to send them to all tasks.
     """
     marks = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
              .groupBy("doc_id").agg(F.max(label).cast("int").alias("label")))
     if most is not None:
-        marks = F.broadcast(marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return docs.select("doc_id", "text").join(marks, "doc_id")
+        marks = marks.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.select("doc_id", "text").join(sent_if_small(materialise(marks, "marks")), "doc_id")
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
