@@ -4,7 +4,7 @@ NN-descent: a neighbour of a neighbour is probably a neighbour.  Vectors are
 sorted by the signs of random projections and cut into blocks of like ones; the
 first graph links each vector to its best within its blocks in two such orders.  Then every round
 joins the vectors of a block with the neighbours of their neighbours, once for
-each block rather than for each vector, and keeps the best.  A search walks the
+each block rather than for each vector, and keeps the best, until the lists settle.  A search walks the
 finished graph greedily from a query's own place until its list stays the same.
 
 Equal vectors are one node of the graph, so thousands of copies cost no more
@@ -36,25 +36,33 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _best(searchers: pa.Table, nodes: np.ndarray, vectors: np.ndarray, width: int) -> pa.Table:
-    """The `width` nodes with the largest inner product for each searcher, best first, without itself."""
+    """The `width` nodes with the largest inner product for each searcher, best first, without itself.
+
+    Of nodes with equal products, the smaller numbers come first.
+    """
     own, queries = searchers.column("node").to_numpy(), _matrix(searchers.column("vector"))
-    near, scores, rows = [], [], max(1, _CELLS // len(nodes))
     order = np.argsort(nodes)
-    same = order[np.minimum(np.searchsorted(nodes, own, sorter=order), len(nodes) - 1)]
-    coarse, margin = vectors.astype(np.float32).T.copy(), min(2 * width, len(nodes))
-    for a in range(0, len(own), rows):
-        # single precision finds twice as many as wanted, double precision ranks them
-        found = queries[a:a + rows].astype(np.float32) @ coarse
-        top = np.argpartition(found, len(nodes) - margin, axis=1)[:, len(nodes) - margin:]
-        values = np.einsum("qd,qnd->qn", queries[a:a + rows], vectors[top])
-        values[top == np.where(nodes[same[a:a + rows]] == own[a:a + rows], same[a:a + rows], -1)[:, None]] = -np.inf
-        order = np.lexsort((nodes[top], -values))[:, :width]
-        top, values = np.take_along_axis(top, order, axis=1), np.take_along_axis(values, order, axis=1)
-        for ids, value in zip(nodes[top], values):
-            near.append(ids[value > -np.inf])
-            scores.append(value[value > -np.inf])
-    return pa.table({"node": own, "block": searchers.column("block"), "near": pa.array(near, pa.list_(pa.int64())),
-                     "scores": pa.array(scores, pa.list_(pa.float64()))})
+    nodes, vectors = nodes[order], vectors[order].T
+    itself = np.minimum(np.searchsorted(nodes, own), len(nodes) - 1)
+    near, scores, sizes = [], [], []
+    for a in range(0, len(own), max(1, _CELLS // len(nodes))):
+        found = queries[a:a + max(1, _CELLS // len(nodes))] @ vectors
+        here = np.arange(len(found))
+        at = itself[a:a + len(found)]
+        found[here, at] = np.where(nodes[at] == own[a:a + len(found)], -np.inf, found[here, at])
+        edge = np.partition(found, max(0, len(nodes) - width), axis=1)[:, max(0, len(nodes) - width)]
+        row, column = np.nonzero((found >= edge[:, None]) & (found > -np.inf))  # all ties at the edge
+        value = found[row, column]
+        best = np.lexsort((column, -value, row))
+        count = np.bincount(row, minlength=len(found))
+        best = best[np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) < width]
+        near.append(nodes[column[best]])
+        scores.append(value[best])
+        sizes.append(np.minimum(count, width))
+    ends = pa.array(np.r_[0, np.cumsum(np.concatenate(sizes))].astype(np.int32))
+    return pa.table({"node": own, "block": searchers.column("block"),
+                     "near": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(near))),
+                     "scores": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(scores)))})
 
 
 def _blocks(nodes: DataFrame, size: int, seed: int) -> DataFrame:
@@ -74,24 +82,29 @@ def _blocks(nodes: DataFrame, size: int, seed: int) -> DataFrame:
     vector_type = nodes.schema["vector"].dataType.simpleString()
     coded = materialise(nodes.select("node", "vector").mapInArrow(
         signs, f"node long, vector {vector_type}, code long").withColumn("length", F.size("vector")), "codes")
-    parts = max(1, coded.count() // (8 * size))
     order = ["length", "code", "node"]
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, room, length = -1, 0, None
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        length, at = None, 0
         for batch in batches:
-            blocks = []
-            for part, n in zip(batch.column("part").to_pylist(), batch.column("length").to_pylist()):
-                if not room or n != length:
-                    block, room, length = block + 1, size, n
-                room -= 1
-                blocks.append((part << 32) + block)
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("vector"), pa.array(blocks, pa.int64())],
-                                             ["node", "vector", "block"])
-
-    ordered = coded.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    return materialise(ordered.select("node", "vector", "length", F.spark_partition_id().alias("part"))
-                       .mapInArrow(cut, f"node long, vector {vector_type}, block long"), "blocks")
+            places = []
+            for n in batch.column("length").to_pylist():
+                length, at = n, at + 1 if n == length else 0
+                places.append(at)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64())],
+                                             ["node", "vector", "length", "part", "place"])
+
+    # a vector's rank is its place in its partition and the number of vectors in earlier ones
+    parts = max(1, coded.count() // (8 * size))
+    placed = materialise(coded.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                         .select("node", "vector", "length", F.spark_partition_id().alias("part"))
+                         .mapInArrow(number, f"node long, vector {vector_type}, length int, part int, place long"), "places")
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = (placed.groupBy("length", "part").agg(F.count("*").alias("n"))
+              .select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    rank = F.expr(f"(before + place) div {size}")
+    return materialise(placed.join(before, ["length", "part"])
+                       .select("node", "vector", (F.shiftleft(F.col("length").cast("long"), 32) + rank).alias("block")), "blocks")
 
 
 def _merged(lists: DataFrame, width: int) -> DataFrame:
@@ -139,11 +152,12 @@ def _step(lists: DataFrame, graph: DataFrame, vectors: DataFrame, width: int, fa
     return materialise(_merged(better, width), "lists")
 
 
-def neighbour_graph(nodes: DataFrame, width: int = 32, block_size: int = 4000, rounds: int = 1, fan: int = 8,
+def neighbour_graph(nodes: DataFrame, width: int = 32, block_size: int = 4000, settled: float = 0.01, fan: int = 8,
                     seed: int = 7) -> DataFrame:
     """node, block, near (its `width` best nodes found, best first) and scores, for nodes (node, vector).
 
     Two orders of the vectors link the blocks of the first graph to each other.
+    Rounds end when one changes at most a share of `settled` of all list entries.
     """
     blocks = _blocks(nodes, block_size, seed)
     lists = _within(blocks, width // 2)
@@ -153,9 +167,13 @@ def neighbour_graph(nodes: DataFrame, width: int = 32, block_size: int = 4000, r
     else:
         lists = _within(blocks, width)
     graph = materialise(lists, "lists")
-    for _ in range(rounds):
-        graph = _step(graph, graph, nodes, width, fan)
-    return graph
+    while True:
+        better = _step(graph, graph, nodes, width, fan)
+        new, total = (better.join(graph.select("node", F.col("near").alias("old")), "node")
+                      .agg(F.sum(F.size(F.array_except("near", "old"))), F.sum(F.size("near"))).first())
+        graph = better
+        if (new or 0) <= settled * (total or 0):
+            return graph
 
 
 def greedy_search(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int = 160,
@@ -187,7 +205,8 @@ def nearest(rows: DataFrame, is_query: str, k: int = 20, id_col: str = "vec_id",
     copies = Window.partitionBy("vector").orderBy("vec_id")
     firsts = (rows.select("vec_id", "vector").withColumn("nth", F.row_number().over(copies)).where(F.col("nth") <= k + 1)
               .groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
-    nodes = materialise(firsts.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    # numbered in the order of their least ids, so that ties between nodes go to the smaller id
+    nodes = materialise(firsts.orderBy("ids").withColumn("node", F.monotonically_increasing_id()), "nodes")
     asking = materialise(rows.where("asks").select("vec_id", "vector").join(nodes.select("vector", "node"), "vector")
                          .select(F.col("vec_id").alias("query_id"), "node"), "asking")
     found = greedy_search(asking, neighbour_graph(nodes), nodes, max(160, k + 1))

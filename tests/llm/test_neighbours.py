@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
-from matchlake.llm.neighbours import greedy_search, nearest, neighbour_graph
+from matchlake.llm.neighbours import _blocks, greedy_search, nearest, neighbour_graph
 
 SCHEMA = "vec_id long, embedding array<float>, vector int, node string"
 
@@ -31,6 +32,23 @@ def test_few_vectors_are_exact(spark):
     assert nearest(rows.limit(0), "true").count() == 0
 
 
+def test_ties_go_to_the_smaller_id(spark):
+    signs = [(63 - i, [1.0 if i >> b & 1 else -1.0 for b in range(6)]) for i in range(64)]
+    # every vector meets the query 1000 with the same product
+    wide = [(1000, [1.0, 0.0])] + [(999 - i, [1.0, float(i + 1)]) for i in range(700) if (999 - i) % 5]
+    for rows, k in ((signs, 3), (wide, 4)):
+        found = nearest(spark.createDataFrame([(i, v, 1, "x") for i, v in rows], SCHEMA).repartition(5), "vec_id % 5 = 0", k)
+        assert {(r.query_id, r.rank, r.vec_id, round(r.score, 9)) for r in found.collect()} == all_pairs(rows, k)
+
+
+def test_blocks_are_full_however_the_rows_are_partitioned(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.standard_normal(3 + i % 2).tolist()) for i in range(1000)]
+    nodes = spark.createDataFrame(rows, "node long, vector array<double>").repartition(40)
+    blocks = [r["count"] for r in _blocks(nodes, 10, 1).groupBy("block", F.size("vector")).count().collect()]
+    assert blocks == [10] * 100
+
+
 def test_recall_over_many_blocks(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((30, 24))
