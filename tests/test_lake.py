@@ -9,6 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from matchlake.jobs.lake import quarantine_bad_matches
 from matchlake.operators.flatten import processed_matches
 from matchlake.operators.quality import BatchRejected
 from matchlake.plans.clean import run_clean
