@@ -53,10 +53,30 @@ def test_raw_zone_later_landing_replaces_only_its_date(spark):
     assert len(zone[("PL", "2026-06-09")].data.matches) == 2
     assert (zone[("PL", "2026-06-10")].year, zone[("PL", "2026-06-10")].month,
             zone[("PL", "2026-06-10")].day) == ("2026", "06", "10")
-    parts = sorted(os.listdir(os.path.join(root, "competition=PL", "year=2026", "month=06")))
+    parts = sorted(os.listdir(os.path.join(root, "year=2026", "month=06")))
     assert parts == ["day=09", "day=10"]
 
 
+def test_raw_zone_files_follow_dates_and_landings_keep_other_competitions(spark):
+    root = fresh()
+    comps = [f"C{i}" for i in range(40)]
+    lake.write_raw_zone(frame(spark, [envelope("2026-06-10T06:00:00", "2026-06-10", c, [match(1)]) for c in comps]), root, "gzip")
+    files = [f for _, _, names in os.walk(root) for f in names if f.startswith("part-")]
+    assert len(files) <= 4 and all(f.endswith(".json.gz") for f in files)
+    lake.write_raw_zone(frame(spark, [envelope("2026-06-10T09:00:00", "2026-06-10", "C7", [match(1), match(2)])]), root, "gzip")
+    zone = {r.competition: len(r.data.matches) for r in lake.read_raw_zone(spark, root, "2026-06-10").collect()}
+    assert zone == {c: 2 if c == "C7" else 1 for c in comps}
+
+
+def test_quarantine_holds_no_elements_in_memory(spark, sf_small, monkeypatch):
+    def persist(*_):
+        raise AssertionError("elements are kept in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    assert quarantine_bad_matches(spark, sf_small).columns == [
+        "ingested_at", "competition", "match_id", "status", "reasons"]
+
+
 def test_raw_zone_read_prunes_to_one_date(spark):
     root = fresh()
     envs = [envelope(f"2026-06-{d:02d}T06:00:00.000001", f"2026-06-{d:02d}", matches=[match(d)])
@@ -74,7 +94,7 @@ def test_truncated_raw_object_fails_the_read_of_its_date_only(spark):
     root = fresh()
     lake.write_raw_zone(frame(spark, [
         envelope(f"2026-06-{d:02d}T06:00:00.000001", f"2026-06-{d:02d}", matches=[match(d)]) for d in (8, 9)]), root)
-    folder = os.path.join(root, "competition=PL", "year=2026", "month=06", "day=08")
+    folder = os.path.join(root, "year=2026", "month=06", "day=08")
     landed = next(f for f in os.listdir(folder) if f.endswith(".json"))
     with open(os.path.join(folder, landed)) as f:
         body = f.read()
