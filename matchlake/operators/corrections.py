@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.functions import ingest_ts, kickoff_ts
-from matchlake.operators.history import previous_in_match
-from matchlake.operators.latest import ELEMENT_ORDER_SQL, match_elements
+from matchlake.operators.history import changes_in_match, previous_in_match
+from matchlake.operators.latest import ELEMENT_ORDER_SQL, match_elements, reports
 from matchlake.schemas import FINISHED
 
 CANCELLED = "CANCELLED"
@@ -15,8 +15,8 @@ CANCELLED = "CANCELLED"
 
 def _appearances_where(envelopes: DataFrame, condition: Column, *carry: str) -> DataFrame:
     """Elements that meet a condition, one per (competition, id, ts): the greatest in field order."""
-    return (match_elements(envelopes, *carry).where(condition).withColumn("day", F.to_date("ts"))
-            .groupBy("competition", "id", "day", "ts").agg(F.max("m").alias("m"), *[F.max(c).alias(c) for c in carry]))
+    return (match_elements(envelopes, *carry).where(condition).withColumn("month", F.trunc("ts", "month"))
+            .groupBy("competition", "id", "month", "ts").agg(F.max("m").alias("m"), *[F.max(c).alias(c) for c in carry]))
 
 
 def late_landing_corrections(envelopes: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def late_landing_corrections(envelopes: DataFrame) -> DataFrame:
     runs = (envelopes.where(late).groupBy("competition").agg(F.count_distinct("ingested_at").alias("late_runs")))
     score = F.struct("m.score.fullTime.home", "m.score.fullTime.away", "m.score.winner")
     reports = _appearances_where(envelopes.withColumn("late", late), F.col("m.status") == FINISHED, "late").select(
-        "competition", "id", "ts", "day", "late", score.alias("score"))
+        "competition", "id", "ts", "month", "late", score.alias("score"))
     corrected = previous_in_match(reports, "score").where(
         F.col("late") & F.col("prev_score").isNotNull() & ~F.col("score").eqNullSafe(F.col("prev_score")))
     counts = corrected.groupBy("competition").agg(F.count("*").alias("corrections"), F.count_distinct("id").alias("matches"))
@@ -37,18 +37,18 @@ def late_landing_corrections(envelopes: DataFrame) -> DataFrame:
 
 def rescheduled_then_cancelled(envelopes: DataFrame) -> DataFrame:
     """Cancelled matches whose kick-off had moved before: the last move and the start of the final cancellation."""
-    seen = _appearances_where(envelopes, F.col("m.status").isNotNull()).select(
-        "competition", "id", "ts", "day", (F.col("m.status") == CANCELLED).alias("cancelled"),
-        kickoff_ts("m.utcDate").alias("kickoff"))
-    keys = ["competition", "id"]
-    active = seen.where("NOT cancelled").groupBy(*keys).agg(F.max("ts").alias("last_active"))
-    ended = (seen.where("cancelled").join(active, keys, "left")
-             .where("last_active IS NULL OR ts > last_active")
-             .groupBy(*keys).agg(F.min("ts").alias("cancelled_at")))
-    moves = previous_in_match(seen.where("kickoff IS NOT NULL"), "kickoff").where("prev_kickoff <> kickoff")
-    return (moves.join(ended, keys).where("ts < cancelled_at").groupBy(*keys, "cancelled_at")
-            .agg(F.max("ts").alias("moved_at"))
-            .select("competition", F.col("id").alias("match_id"), "moved_at", "cancelled_at"))
+    seen = reports(envelopes, F.when(F.col("m.status").isNotNull(), F.struct("m.utcDate", "m.status"))).where(
+        "value IS NOT NULL").select("competition", "id", "month", "ts", F.struct(
+            (F.col("value.status") == CANCELLED).alias("cancelled"), kickoff_ts("value.utcDate").alias("kickoff")).alias("s"))
+    match = Window.partitionBy("competition", "id")
+    before = match.orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    steps = (changes_in_match(seen, "s").select("competition", "id", "ts", "s.*")
+             .withColumn("moved", F.col("kickoff") != F.last("kickoff", ignorenulls=True).over(before))
+             .withColumn("last_active", F.max(F.when(~F.col("cancelled"), F.col("ts"))).over(match)))
+    ended = F.col("cancelled") & (F.col("last_active").isNull() | (F.col("ts") > F.col("last_active")))
+    return (steps.withColumn("cancelled_at", F.min(F.when(ended, F.col("ts"))).over(match))
+            .where("moved AND ts < cancelled_at").groupBy("competition", F.col("id").alias("match_id"), "cancelled_at")
+            .agg(F.max("ts").alias("moved_at")).select("competition", "match_id", "moved_at", "cancelled_at"))
 
 
 # --- SQL statements over tables named match_payloads and regional_payloads --------------
