@@ -76,7 +76,8 @@ def _side(df: DataFrame, side: str) -> DataFrame:
 
 def training_frame(envelopes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(labelled features of rated results, current team ratings, current team form)."""
-    state = result_columns(latest_match_state(envelopes))
+    # one row a match; kept, because results, features and fixtures all start from it
+    state = result_columns(latest_match_state(envelopes)).persist()
     res = state.where(F.col("status") == FINISHED)
     replayed = elo_replay(res).persist()
     rows = _team_rows(replayed, res)
