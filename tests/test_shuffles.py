@@ -43,3 +43,7 @@ def test_outcome_model_keeps_the_state_of_matches(spark, sf_small):
     state = result_columns(latest_match_state(env))
     assert state.storageLevel.useMemory
     state.unpersist()
+
+
+def test_latest_state_reads_whole_elements_of_few_snapshots(spark, sf_small):
+    assert "Join LeftSemi" in plan(latest_match_state(read_payloads(spark, sf_small)))
