@@ -42,11 +42,12 @@ def pre_match_positions(envelopes: DataFrame) -> DataFrame:
               .where("match_id IS NOT NULL"))
     wanted = placed.select("competition", F.col("snapshot_at").alias("ts")).distinct()
     tables = standings_as_of_each_snapshot(
-        envelopes.withColumn("ts", ingest_ts("ingested_at")).join(wanted, ["competition", "ts"], "left_semi"))
-    for side in ("home", "away"):
-        placed = placed.join(tables.select(
-            "competition", F.col("ingested_at").alias("snapshot_at"), F.col("team_id").alias(f"{side}_team_id"),
-            F.col("position").alias(f"{side}_position")), ["competition", "snapshot_at", f"{side}_team_id"], "left")
+        envelopes.withColumn("ts", ingest_ts("ingested_at")).join(F.broadcast(wanted), ["competition", "ts"], "left_semi"))
+    # a snapshot's table is one row, so both teams are looked up with one join
+    tables = (tables.groupBy("competition", F.col("ingested_at").alias("snapshot_at"))
+              .agg(F.map_from_entries(F.collect_list(F.struct("team_id", "position"))).alias("positions")))
+    placed = placed.join(tables, ["competition", "snapshot_at"], "left").select("*", *[
+        F.try_element_at("positions", F.col(f"{side}_team_id")).alias(f"{side}_position") for side in ("home", "away")])
     return placed.select("competition", "match_id", "kickoff", "snapshot_at", "home_position", "away_position", "winner")
 
 

@@ -47,3 +47,7 @@ def test_outcome_model_keeps_the_state_of_matches(spark, sf_small):
 
 def test_latest_state_reads_whole_elements_of_few_snapshots(spark, sf_small):
     assert "Join LeftSemi" in plan(latest_match_state(read_payloads(spark, sf_small)))
+
+
+def test_positions_before_matches_compute_standings_once(spark, sf_small):
+    assert plan(feed.pre_match_positions(spark, sf_small)).count("RepartitionByExpression") == 1
