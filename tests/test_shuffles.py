@@ -10,6 +10,7 @@ from matchlake.jobs import feed, history
 from matchlake.ml.outcome import training_frame
 from matchlake.operators.latest import latest_match_state
 from matchlake.operators.results import result_columns
+from matchlake.sources.lake import latest_landing
 from matchlake.sources.tables import read_payloads
 
 
@@ -51,3 +52,7 @@ def test_latest_state_reads_whole_elements_of_few_snapshots(spark, sf_small):
 
 def test_positions_before_matches_compute_standings_once(spark, sf_small):
     assert plan(feed.pre_match_positions(spark, sf_small)).count("RepartitionByExpression") == 1
+
+
+def test_choice_of_landings_moves_no_payloads(spark, sf_small):
+    assert "RepartitionByExpression" not in plan(latest_landing(read_payloads(spark, sf_small)))
