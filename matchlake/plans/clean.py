@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from matchlake.operators.flatten import processed_matches
 from matchlake.operators.latest import drop_replays
 from matchlake.operators.quality import BatchRejected, gate_batches
-from matchlake.sources.lake import read_json_documents, read_raw_zone, write_processed
+from matchlake.sources.lake import read_json_documents, read_raw_zone, spread, write_processed
 
 log = logging.getLogger(__name__)
 
@@ -38,8 +38,9 @@ def clean_envelopes(envelopes: DataFrame) -> tuple[DataFrame, DataFrame]:
     come from one copy of each accepted batch.
     """
     gate = gate_batches(envelopes)
-    accepted = gate.where(F.col("passed")).select(*BATCH_KEYS)
-    rows = processed_matches(drop_replays(envelopes).join(accepted, BATCH_KEYS, "left_semi"))
+    rejected = F.broadcast(gate.where(~F.col("passed")).select(*BATCH_KEYS))
+    accepted = drop_replays(envelopes.join(rejected, BATCH_KEYS, "left_anti"))
+    rows = processed_matches(spread(accepted, "competition"))
     return rows, gate
 
 
@@ -64,7 +65,7 @@ def run_clean(spark: SparkSession, envelopes: DataFrame, output_path: str,
     if count and require_all:
         gate.unpersist()
         raise BatchRejected(f"{count} rejected batches, listed in {rejected_path}")
-    write_processed(rows, output_path)
+    write_processed(rows, output_path, arranged=True)
     gate.unpersist()
     return stored
 

@@ -10,6 +10,7 @@ from matchlake.jobs import feed, history
 from matchlake.ml.outcome import training_frame
 from matchlake.operators.latest import latest_match_state
 from matchlake.operators.results import result_columns
+from matchlake.plans.clean import clean_envelopes
 from matchlake.sources.lake import latest_landing
 from matchlake.sources.tables import read_payloads
 
@@ -56,3 +57,9 @@ def test_positions_before_matches_compute_standings_once(spark, sf_small):
 
 def test_choice_of_landings_moves_no_payloads(spark, sf_small):
     assert "RepartitionByExpression" not in plan(latest_landing(read_payloads(spark, sf_small)))
+
+
+def test_cleaning_spreads_envelopes_before_exploding_them(spark, sf_small):
+    lines = plan(clean_envelopes(read_payloads(spark, sf_small))[0]).splitlines()
+    at = {word: next(i for i, line in enumerate(lines) if word in line) for word in ("RebalancePartitions", "Generate explode")}
+    assert at["RebalancePartitions"] > at["Generate explode"]
