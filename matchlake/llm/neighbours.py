@@ -2,8 +2,8 @@
 
 NN-descent: a neighbour of a neighbour is probably a neighbour.  Vectors are
 sorted by the signs of random projections and cut into blocks of like ones; the
-first graph links each vector to its best within its blocks in two such orders.  Then every round
-joins the vectors of a block with the neighbours of their neighbours, once for
+first graph links each vector to its best within four neighbouring blocks in two such orders.  Then every round
+joins the vectors of a block with the first neighbours of their first neighbours, once for
 each block rather than for each vector, and keeps the best, until the lists settle.  A search walks the
 finished graph greedily from a query's own place until its list stays the same.
 
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchlake.llm.storage import materialise
@@ -42,7 +42,8 @@ def _best(searchers: pa.Table, nodes: np.ndarray, vectors: np.ndarray, width: in
     """
     own, queries = searchers.column("node").to_numpy(), _matrix(searchers.column("vector"))
     order = np.argsort(nodes)
-    nodes, vectors = nodes[order], vectors[order].T
+    nodes, places = nodes[order], vectors[order]
+    vectors = places.T
     itself = np.minimum(np.searchsorted(nodes, own), len(nodes) - 1)
     near, scores, sizes = [], [], []
     for a in range(0, len(own), max(1, _CELLS // len(nodes))):
@@ -56,8 +57,10 @@ def _best(searchers: pa.Table, nodes: np.ndarray, vectors: np.ndarray, width: in
         best = np.lexsort((column, -value, row))
         count = np.bincount(row, minlength=len(found))
         best = best[np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count) < width]
-        near.append(nodes[column[best]])
-        scores.append(value[best])
+        row, column = row[best], column[best]
+        near.append(nodes[column])
+        # summed pair by pair: a matrix product may differ in the last digit from block to block
+        scores.append(np.einsum("ij,ij->i", queries[a + row], places[column]))
         sizes.append(np.minimum(count, width))
     ends = pa.array(np.r_[0, np.cumsum(np.concatenate(sizes))].astype(np.int32))
     return pa.table({"node": own, "block": searchers.column("block"),
@@ -116,23 +119,28 @@ def _merged(lists: DataFrame, width: int) -> DataFrame:
                     F.transform("best.minus", lambda m: -m).alias("scores")))
 
 
+def _region() -> Column:
+    """Four neighbouring blocks, whose vectors are all compared for the first graph."""
+    return F.shiftright("block", 2).alias("region")
+
+
 def _within(blocks: DataFrame, width: int) -> DataFrame:
     def compare(block: pa.Table) -> pa.Table:
         return _best(block, block.column("node").to_numpy(), _matrix(block.column("vector")), width)
 
-    return blocks.groupBy("block").applyInArrow(compare, _LISTS)
+    return blocks.groupBy(_region()).applyInArrow(compare, _LISTS)
 
 
 def _step(lists: DataFrame, graph: DataFrame, vectors: DataFrame, width: int, fan: int) -> DataFrame:
-    """Better lists: each block looks at the first `fan` neighbours of its lists' first nodes, and at all it had.
+    """Better lists: what they had, and the best of the first `fan` neighbours of a block's first `fan` nodes.
 
-    A block with many candidates meets them in parts, in several tasks.
+    So a vector adds at most `fan` squared candidates to its block, however many vectors
+    there are.  A block with many candidates meets them in parts, in several tasks.
     """
-    via = lists.select(F.col("block").alias("asking"), F.explode("near").alias("node")).distinct()
     first = lists.select(F.col("block").alias("asking"), F.explode(F.slice("near", 1, fan)).alias("node")).distinct()
     beyond = (first.join(graph.select("node", "near"), "node")
               .select("asking", F.explode(F.slice("near", 1, fan)).alias("node")))
-    wanted = materialise(via.select("asking", "node").union(beyond).distinct(), "candidates")
+    wanted = materialise(beyond.distinct(), "candidates")
     parts = wanted.groupBy("asking").agg(F.ceil(F.count("*") / _CANDIDATES).cast("int").alias("parts"))
     found = (wanted.join(parts, "asking").join(vectors.select("node", "vector"), "node")
              .select("asking", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"),
@@ -149,10 +157,10 @@ def _step(lists: DataFrame, graph: DataFrame, vectors: DataFrame, width: int, fa
 
     better = (searchers.groupBy("block", "piece").cogroup(found.groupBy("asking", "part"))
               .applyInArrow(improve, _LISTS))
-    return materialise(_merged(better, width), "lists")
+    return materialise(_merged(better.unionByName(lists.select(*better.columns)), width), "lists")
 
 
-def neighbour_graph(nodes: DataFrame, width: int = 32, block_size: int = 4000, settled: float = 0.01, fan: int = 8,
+def neighbour_graph(nodes: DataFrame, width: int = 32, block_size: int = 1000, settled: float = 0.01, fan: int = 3,
                     seed: int = 7) -> DataFrame:
     """node, block, near (its `width` best nodes found, best first) and scores, for nodes (node, vector).
 
@@ -161,7 +169,7 @@ def neighbour_graph(nodes: DataFrame, width: int = 32, block_size: int = 4000, s
     """
     blocks = _blocks(nodes, block_size, seed)
     lists = _within(blocks, width // 2)
-    if blocks.select("block").distinct().count() > 1:
+    if blocks.select(_region()).distinct().count() > 1:
         others = _within(_blocks(nodes, block_size, seed + 1), width // 2).drop("block")
         lists = _merged(lists.unionByName(others, allowMissingColumns=True), width)
     else:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from matchlake.llm import neighbours
 from matchlake.llm.neighbours import _blocks, greedy_search, nearest, neighbour_graph
 
 SCHEMA = "vec_id long, embedding array<float>, vector int, node string"
@@ -61,3 +62,18 @@ def test_recall_over_many_blocks(spark):
     np.fill_diagonal(scores, -9)
     hits = [len(found[q] & set(np.argsort(-scores[q])[:20].tolist())) for q in range(0, 3000, 20)]
     assert np.mean(hits) / 20 >= 0.95
+
+
+def test_graph_rounds_compare_few_candidates_for_each_vector(spark, monkeypatch):
+    def stored(df, name):
+        table = materialise(df, name)
+        if name == "candidates":
+            counts.append(table.count())
+        return table
+
+    counts, materialise = [], neighbours.materialise
+    monkeypatch.setattr(neighbours, "materialise", stored)
+    x = np.random.default_rng(4).standard_normal((2000, 16))
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "node long, vector array<double>")
+    neighbour_graph(nodes, block_size=50, settled=0.2)
+    assert counts and max(counts) <= 9 * len(x)
