@@ -15,6 +15,7 @@ from matchlake.operators.quality import BatchRejected
 from matchlake.plans.clean import run_clean
 from matchlake.schemas import ENVELOPE, RAW_MATCHES
 from matchlake.sources import lake
+from matchlake.sources.tables import read_landed_files, read_payloads
 
 
 def match(mid, utc="2025-08-31T23:30:00Z", status="FINISHED", home=1, away=2, hs=1, as_=0,
@@ -243,3 +244,11 @@ def test_select_matches_bounds_are_inclusive(spark):
     assert sorted(r.m.id for r in explode_matches(kept).collect()) == [1, 2]
     unbounded = select_matches(frame(spark, envs), "PL")
     assert sorted(r.m.id for r in explode_matches(unbounded).collect()) == [1, 2, 3, 4]
+
+
+@pytest.mark.parametrize("read", [read_payloads, read_landed_files])
+def test_rows_that_hold_whole_seasons_are_decoded_few_at_a_time(spark, sf_small, read):
+    size = "spark.sql.parquet.columnarReaderBatchSize"
+    spark.conf.unset(size)
+    read(spark, sf_small)
+    assert int(spark.conf.get(size)) <= 128
