@@ -13,11 +13,11 @@ chance, so a logistic regression on the worst evidence and the length of the
 text gives the score.  It is fitted to labelled documents whose units were not
 counted.
 
-Counts are exact and kept in a table by 64-bit hash.  Units in more than a fixed
-share of the counted documents go to every task; their number does not grow with
-the input.  The others are joined, but only where they can matter: a text's
-frequent units already prove some evidence, and bit maps of fixed size tell which
-rare units have more than that.  The greatest evidence stays exact.
+Counts are exact and kept in a table by 64-bit hash.  The units that most texts
+hold go to every task, up to a fixed number of them.  The others are joined, but
+only where they can matter: a text's frequent units already prove some evidence,
+and bit maps of fixed size tell which rare units have more than that.  The
+greatest evidence stays exact.
 
 Defined results for odd input: NULL and empty texts have no evidence and get the
 score of that; repeated rows are scored alike; without labels every score is
@@ -38,7 +38,7 @@ from matchlake.llm.labelled import fit_logistic
 from matchlake.llm.rolling import gram_hashes, slices, word_hashes
 from matchlake.llm.storage import materialise
 
-_BATCH_BYTES = 1 << 21
+_BATCH_BYTES = 1 << 19
 _PRIOR = 8.0
 _MAP_BITS = 20  # a bit map has 2**20 numbers of 64 bits
 #: Rare units have a bit map for each of these levels: more evidence than a unit of so many toxic texts and no others.
@@ -113,8 +113,8 @@ class Evidence:
         """The greatest evidence and the number of words of each distinct text, by the text's hash."""
         found = docs.select(_key(), _look_up(self)(F.col("text")).alias("found"))
         found = materialise(found.select("text_key", "found.*"), "evidence")
-        joined = (found.select("text_key", "words", F.explode("others").alias("unit")).join(self.rare, "unit")
-                  .select("text_key", "words", "evidence"))
+        joined = (found.select("text_key", F.explode("others").alias("unit")).join(self.rare, "unit")
+                  .select("text_key", F.lit(0).cast("long").alias("words"), "evidence"))
         return (found.select("text_key", "words", F.col("worst").alias("evidence")).unionByName(joined)
                 .groupBy("text_key").agg(F.max("words").alias("words"), F.max("evidence").alias("worst")))
 
@@ -155,8 +155,21 @@ def _look_up(evidence: Evidence) -> Callable[[Column], Column]:
     return look_up
 
 
-def weigh(counted: DataFrame, frequent: float) -> Evidence:
-    """The evidence of all units of the labelled texts; units in a share of `frequent` of them go to every task."""
+def _least_holders(units: DataFrame, most: int) -> int:
+    """The least number of texts that at most `most` units are found in."""
+    sizes = units.groupBy("held").count().toArrow()
+    held, counts = sizes.column("held").to_numpy(), sizes.column("count").to_numpy()
+    order = np.argsort(-held)
+    fitting = int((np.cumsum(counts[order]) <= most).sum())
+    return int(held[order][fitting]) + 1 if fitting < len(held) else 0
+
+
+def weigh(counted: DataFrame, frequent: float | None = None, most: int = 1 << 20) -> Evidence:
+    """The evidence of all units of the labelled texts.
+
+    Units in a share of `frequent` of them go to every task; without it, the `most`
+    units that are in most texts, or somewhat fewer, as equally frequent ones stay together.
+    """
     sizes = dict(counted.groupBy("label").count().collect())
     toxic_texts, ordinary_texts = sizes.get(1, 0), sizes.get(0, 0)
     total = toxic_texts + ordinary_texts
@@ -169,12 +182,13 @@ def weigh(counted: DataFrame, frequent: float) -> Evidence:
         .unionByName(ordinary.withColumn("toxic", F.lit(0).cast("long")))
         .groupBy("unit").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
         .select("unit", F.round(F.log(odds[0] / odds[1]), 9).alias("evidence"),
-                (F.col("toxic") + F.col("ordinary") >= frequent * total).alias("frequent"))
+                (F.col("toxic") + F.col("ordinary")).alias("held"))
         .where(F.col("evidence") > 0 if toxic_texts and ordinary_texts else F.lit(False)), "units")
-    known = units.where("frequent").select("unit", "evidence").toArrow()
+    is_frequent = F.col("held") >= (_least_holders(units, most) if frequent is None else frequent * total)
+    known = units.where(is_frequent).select("unit", "evidence").toArrow()
     hashes = known.column("unit").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    rare = units.where("NOT frequent").select("unit", "evidence")
+    rare = units.where(~is_frequent).select("unit", "evidence")
     levels = np.round(np.log1p(_LEVELS * (total / max(toxic_texts, 1)) / _PRIOR), 9)
     # the last entry stands behind all hashes and tells nothing
     return Evidence(np.r_[hashes[order], np.uint64(2**64 - 1)], np.r_[known.column("evidence").to_numpy()[order], 0.0],
@@ -199,14 +213,14 @@ class ToxicityModel:
         return docs.withColumn("text_key", _key()).join(self.scores(docs), "text_key").drop("text_key")
 
 
-def fit_toxicity(labelled: DataFrame, frequent: float = 1 / 5000, calibration_rows: int = 20_000) -> ToxicityModel:
+def fit_toxicity(labelled: DataFrame, calibration_rows: int = 20_000) -> ToxicityModel:
     """A model from doc_id, text and label (1: toxic).
 
     One document in five is kept out of the counts; of these, up to
     `calibration_rows`, chosen by the hash of their text, calibrate the score.
     """
     labelled = materialise(labelled.select("text", "label", (F.xxhash64("doc_id") % 5 == 0).alias("apart")), "labelled")
-    evidence = weigh(labelled.where("NOT apart"), frequent)
+    evidence = weigh(labelled.where("NOT apart"))
     apart = labelled.where("apart")
     rows = (apart.select(_key(), "label").join(evidence.worst(apart), "text_key")
             .orderBy("text_key", "label").limit(calibration_rows)

@@ -81,6 +81,15 @@ def test_counts_of_words_are_exact_and_rare_words_are_joined(spark):
     assert found == [pytest.approx(want)] * 3
 
 
+def test_words_are_joined_only_when_too_many_for_every_task(spark):
+    rows = [(i, f"vile mean{i % 10} only{i}" if i % 2 else "fine", i % 2) for i in range(200)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    every, some = weigh(texts), weigh(texts, most=12)
+    assert every.rare.count() == 0
+    # vile, 5 words mean1 to mean9 and their 5 pairs with it; each other unit is in one text
+    assert (len(some.units) - 1, some.rare.count()) == (11, 200)
+
+
 def test_compression_tells_junk_from_prose(spark):
     docs, marks = labelled(spark, lambda rng, words: [w + rng.choice(["&&&", "***"]) for w in words])
     model = fit_compression(labelled_texts(docs, marks, "good", 300))
