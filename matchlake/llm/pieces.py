@@ -2,7 +2,7 @@
 
 Texts are cut before each mark of a space that follows other characters; no
 piece crosses such a place, so words are encoded on their own and each distinct
-word of a batch once.  Words of equal length form one matrix.  The hash of every
+word once, as long as its ids are kept.  Words of equal length form one matrix.  The hash of every
 substring follows from prefix hashes, and a binary search finds it among the
 sorted hashes of the pieces.
 
@@ -32,6 +32,10 @@ _SPACE = "▁"
 _WORDS = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _CELLS = 1 << 20
+_SLICE_BYTES = 1 << 22
+# words whose ids a process keeps for later texts, and the longest of them
+_WORDS_KEPT = 300_000
+_LONGEST_KEPT = 64
 
 
 class PieceModel:
@@ -53,6 +57,9 @@ class PieceModel:
         self.keys, self.ids = keys[order], np.array(plain)[order]
         self.scores = np.array([model.get_score(i) for i in plain])[order]
         self.least = self.scores.min() - 10
+        self.seen: dict[str, bytes] = {}
+        self.written = [bytes([self.byte_of[i]]) if i in self.byte_of else b"" if i in self.silent
+                        else self.texts[i].replace(_SPACE, " ").encode() for i in ids]
 
     @staticmethod
     def _hash(text: str) -> int:
@@ -117,8 +124,8 @@ class PieceModel:
                 np.put_along_axis(scores, side, np.where(known, self.scores[at], -np.inf), 1)
         return cuts
 
-    def _word_ids(self, words: list[str]) -> list[list[int]]:
-        """Ids of words of one length."""
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of words of one length, four bytes each."""
         codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), -1)
         prefix = np.zeros((len(words), codes.shape[1] + 1), np.uint64)
         for i in range(codes.shape[1]):
@@ -127,36 +134,45 @@ class PieceModel:
         inner = row[1:] == row[:-1]
         row, start, end = row[:-1][inner], cut[:-1][inner], cut[1:][inner]
         at, known = self._find(prefix[row], start[:, None], end[:, None])
-        result: list[list[int]] = [[] for _ in words]
-        for r, a, b, i, k in zip(row.tolist(), start.tolist(), end.tolist(), self.ids[at[:, 0]].tolist(), known[:, 0]):
-            if k:
-                result[r].append(i)
-            elif self.bytes:
-                result[r] += [self.bytes[c] for c in words[r][a:b].encode()]
-            elif not result[r] or result[r][-1] != self.unknown:
-                result[r].append(self.unknown)
+        ids, known = self.ids[at[:, 0]].astype(np.int32), known[:, 0]
+        flat, ends = ids.tobytes(), np.cumsum(np.bincount(row, minlength=len(words))) * ids.itemsize
+        result = [flat[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+        for r in np.unique(row[~known]).tolist():
+            span = slice(*np.searchsorted(row, [r, r + 1]))
+            found: list[int] = []
+            for a, b, i, k in zip(start[span].tolist(), end[span].tolist(), ids[span].tolist(), known[span].tolist()):
+                if k:
+                    found.append(i)
+                elif self.bytes:
+                    found += [self.bytes[c] for c in words[r][a:b].encode()]
+                elif not found or found[-1] != self.unknown:
+                    found.append(self.unknown)
+            result[r] = np.array(found, np.int32).tobytes()
         return result
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """The ids of each text."""
         split = [None if t is None else _WORDS.findall(_SPACE + t.replace(" ", _SPACE)) if t else [] for t in texts]
+        if len(self.seen) > _WORDS_KEPT:
+            self.seen.clear()
         by_length: dict[int, list[str]] = {}
-        for word in {w for words in split if words for w in words}:
+        for word in set().union(*filter(None, split)).difference(self.seen):
             by_length.setdefault(len(word), []).append(word)
-        ids: dict[str, list[int]] = {}
         for length, words in by_length.items():
             step = max(1, _CELLS // length)
             for i in range(0, len(words), step):
-                ids.update(zip(words[i:i + step], self._word_ids(words[i:i + step])))
-        return [None if words is None else np.array([i for w in words for i in ids[w]], np.int32) for words in split]
+                self.seen.update(zip(words[i:i + step], self._word_ids(words[i:i + step])))
+        ids = [None if words is None else np.frombuffer(b"".join(map(self.seen.__getitem__, words)), np.int32)
+               for words in split]
+        for word in (w for length, words in by_length.items() if length > _LONGEST_KEPT for w in words):
+            del self.seen[word]
+        return ids
 
     def decode(self, ids: list[int] | None) -> str | None:
         """The text of ids; bytes that are not UTF-8 become replacement characters."""
         if ids is None:
             return None
-        parts = [bytes([self.byte_of[i]]) if i in self.byte_of else b"" if i in self.silent
-                 else self.texts[i].replace(_SPACE, " ").encode() for i in ids]
-        return b"".join(parts).decode(errors="replace").removeprefix(" ")
+        return b"".join(map(self.written.__getitem__, ids)).decode(errors="replace").removeprefix(" ")
 
 
 @lru_cache(maxsize=2)
@@ -165,13 +181,22 @@ def piece_model(path: str, unigram: bool = False) -> PieceModel:
     return PieceModel(path, unigram)
 
 
+def _lists(column: pa.Array) -> Iterator[list[int] | None]:
+    """The lists of a column, made from its values at once; they are many."""
+    values, first = column.flatten().to_numpy().tolist(), 0
+    for size in column.value_lengths().to_pylist():
+        yield None if size is None else values[first:first + size]
+        first += size or 0
+
+
 def _mapped(rows: DataFrame, source: str, target: str, kind: str, convert) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # few texts at a time, whatever their length
-            for i in range(0, len(batch), 256):
-                part = batch.slice(i, 256)
-                values = pa.array(convert(part.column("value").to_pylist()), arrow)
+            # about as many bytes at a time, whatever the length of the texts
+            step = max(1, len(batch) * _SLICE_BYTES // max(batch.nbytes, 1))
+            for i in range(0, len(batch), step):
+                part = batch.slice(i, step)
+                values = pa.array(convert(part.column("value")), arrow)
                 yield pa.RecordBatch.from_arrays([part.column("row"), values], ["row", "made"])
 
     arrow = pa.string() if kind == "string" else pa.list_(pa.int32())
@@ -184,9 +209,10 @@ def _mapped(rows: DataFrame, source: str, target: str, kind: str, convert) -> Da
 def encode_pieces(rows: DataFrame, model: str, text_col: str = "text", ids_col: str = "ids",
                   unigram: bool = False) -> DataFrame:
     """The rows with the ids of their texts; a column of that name is replaced."""
-    return _mapped(rows, text_col, ids_col, "array<int>", lambda texts: piece_model(model, unigram).encode(texts))
+    return _mapped(rows, text_col, ids_col, "array<int>", lambda texts: piece_model(model, unigram).encode(texts.to_pylist()))
 
 
 def decode_pieces(rows: DataFrame, model: str, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
     """The rows with the texts of their ids; a column of that name is replaced."""
-    return _mapped(rows, ids_col, text_col, "string", lambda ids: [piece_model(model).decode(i) for i in ids])
+    return _mapped(rows, ids_col, text_col, "string",
+                   lambda ids: [piece_model(model).decode(i) for i in _lists(ids)])

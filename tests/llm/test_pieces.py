@@ -50,3 +50,11 @@ def test_unigram_segmentation_is_the_best(model_file, tmp_path):
              for _ in range(60)] + TEXTS[:-3]
     assert [i.tolist() for i in PieceModel(str(path), unigram=True).encode(texts)] == \
         sentencepiece.SentencePieceProcessor(model_file=str(path)).encode(texts)
+
+
+def test_words_met_again_are_not_merged_again(model_file, monkeypatch):
+    model = PieceModel(model_file)
+    first, long = model.encode(["the same words", None, "x" * 500])[0], model.encode(["x" * 500])[0]
+    assert all(len(word) < 100 for word in model.seen) and len(long)
+    monkeypatch.setattr(model, "_word_ids", None)
+    assert model.encode(["the same words the same"])[0].tolist() == [*first, *first[:2]]
