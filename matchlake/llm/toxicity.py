@@ -136,6 +136,8 @@ def _look_up(evidence: Evidence) -> Callable[[Column], Column]:
         others, sizes = [np.zeros(0, np.int64)], [np.zeros(1, np.int64)]
         for a, b in slices(texts, _BATCH_BYTES):
             units, owners, lengths = _units(texts[a:b])
+            order = np.argsort(units)  # sorted units are found several times faster in a large table
+            units, owners = units[order], owners[order]
             at = np.searchsorted(known, units)
             hit = known[at] == units
             most = np.zeros(b - a)
