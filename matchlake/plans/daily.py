@@ -28,6 +28,7 @@ from matchlake.operators.quality import BatchRejected
 from matchlake.plans.clean import clean_envelopes
 from matchlake.plans.marts import MART_NAMESPACE, build_marts
 from matchlake.schemas import RAW_COLUMNS
+from matchlake.session import checkpoint_root
 from matchlake.sources import catalog
 from matchlake.sources.lake import latest_landing, publish_processed, read_published, read_raw_zone
 
@@ -36,7 +37,9 @@ def daily_match_load(spark: SparkSession, raw_root: str, processed_root: str, la
                      execution_date: str, competition: str = "PL",
                      namespace: str = MART_NAMESPACE) -> DataFrame:
     """Run the daily load for (competition, execution_date); return the league table."""
-    snap = read_raw_zone(spark, raw_root, execution_date, competition)
+    checkpoint_root(spark)  # names the folder that checkpoints go to
+    # The date's objects hold every competition, so they are parsed once, not again for each step.
+    snap = read_raw_zone(spark, raw_root, execution_date, competition).checkpoint()
     batch = latest_landing(snap.select("ingested_at", "execution_date", "source",
                                        "competition", "data"))
     rows, gate = clean_envelopes(batch)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matchlake.jobs.lake import quarantine_bad_matches
 from matchlake.operators.flatten import processed_matches
 from matchlake.operators.quality import BatchRejected
+from matchlake.plans import daily
 from matchlake.plans.clean import run_clean
 from matchlake.schemas import ENVELOPE, RAW_MATCHES
 from matchlake.sources import lake
@@ -246,6 +247,23 @@ def test_select_matches_bounds_are_inclusive(spark):
     assert sorted(r.m.id for r in explode_matches(unbounded).collect()) == [1, 2, 3, 4]
 
 
+def test_daily_load_parses_the_objects_of_its_date_once(spark, monkeypatch):
+    root = fresh()
+    lake.write_raw_zone(frame(spark, [envelope("2025-08-02T06:00:00.000001", "2025-08-02", comp, [match(1), match(2, home=2, away=1)])
+                                      for comp in ("PL", "BL1")]), f"{root}/raw")
+    parsed = spark.sparkContext.accumulator(0)
+
+    def read(*args):
+        counted = F.udf(lambda c: parsed.add(1) or c).asNondeterministic()
+        return lake.read_raw_zone(*args).withColumn("competition", counted("competition"))
+
+    monkeypatch.setattr(daily, "read_raw_zone", read)
+    table = daily.daily_match_load(spark, f"{root}/raw", f"{root}/processed", f"{root}/lake", "2025-08-02",
+                                   namespace="daily_once")
+    assert table.count() == 2
+    assert parsed.value == 1
+
+
 @pytest.mark.parametrize("read", [read_payloads, read_landed_files])
 def test_rows_that_hold_whole_seasons_are_decoded_few_at_a_time(spark, sf_small, read):
     size = "spark.sql.parquet.columnarReaderBatchSize"
