@@ -14,7 +14,7 @@ is its end id alone; repeated rows are packed as often as they occur.
 from __future__ import annotations
 
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -68,8 +68,8 @@ def _sequence_ids(first: int) -> Iterator[int]:
         sequence += 1
 
 
-def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """doc_id and ids (little-endian 32-bit numbers, `end_id` last) of every row of doc_id and text."""
+def tokeniser(tokenizer_path: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Gives doc_id and ids (little-endian 32-bit numbers, `end_id` last) of every row of doc_id and text."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = byte_encoder(tokenizer_path), end_id.to_bytes(4, "little")
         for batch in batches:
@@ -78,7 +78,7 @@ def tokenised(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
                 ids = [encoder.encode(t or "") + end for t in part.column("text").to_pylist()]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())],
                                                  ["doc_id", "ids"])
-    return docs.mapInArrow(encode, "doc_id long, ids binary")
+    return encode
 
 
 def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", *,
@@ -129,7 +129,9 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
             yield batch()
 
     rows_in = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    pieces = materialise(tokenised(rows_in, tokenizer_path, end_id).mapInArrow(fill, schema), "pieces")
+    encode = tokeniser(tokenizer_path, end_id)
+    # one function for both steps, so that a task needs one Python worker
+    pieces = materialise(rows_in.mapInArrow(lambda batches: fill(encode(batches)), schema), "pieces")
     moves = materialise(_merged(pieces.where("open"), length, open_windows), "moves")
     left = (pieces.where("open").withColumnRenamed("sequence_id", "window").join(moves, "window")
             .withColumn("offset", F.col("offset") + F.col("shift")))

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from matchlake.llm.jobs import read
 
 CLASHING = ["score", "text_key", "first", "_", "goes", "rows", "kept", "carried", "fingerprint", "held_0"]
 
@@ -65,3 +68,12 @@ def test_toxic_and_poor_documents_go(spark, build, words, tmp_path):
     got = rows_of(docs, corpus_pipeline.keep_by_rules(spark, docs, str(tmp_path)))
     assert got == with_lengths(rows[:240])
     assert rows_of(docs, corpus_pipeline.drop_toxic(spark, docs.where("false"), str(tmp_path))) == []
+
+
+def test_long_texts_reach_python_in_small_batches(spark, tmp_path):
+    spark.range(64).selectExpr("id AS doc_id", "repeat('word ', 100000) AS text").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = read(spark, str(tmp_path), "documents")
+    sizes = F.arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts), pa.int64()), "long")
+    for found in (docs.select(sizes("text").alias("n")),
+                  docs.select("text").mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n long")):
+        assert found.agg(F.max("n")).first()[0] < 8 << 20
